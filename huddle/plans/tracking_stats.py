@@ -324,7 +324,7 @@ FROM h a JOIN h b ON a.nfl_id = b.nfl_id WHERE a.week = {int(week_1)} AND b.week
 PLAYER_MAX_SPEED_SQL = """SELECT nflId AS nfl_id, count(*) AS samples, max(s) AS max_speed
 FROM tracking WHERE nflId IS NOT NULL GROUP BY 1"""
 
-_FRAME_SAMPLES = """(SELECT gameId, playId, nflId, frameId, arg_min({cols}, time) AS v
+_FRAME_SAMPLES = """(SELECT gameId, playId, nflId, frameId, arg_min_null({cols}, time) AS v
    FROM tracking WHERE nflId IS NOT NULL GROUP BY gameId, playId, nflId, frameId)"""
 
 PLAY_DISTANCE_RUN_SQL = f"""SELECT gameId AS game_id, playId AS play_id, nflId AS nfl_id, count(*) AS frames,
