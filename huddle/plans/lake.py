@@ -180,3 +180,33 @@ def roster_upsert(sources: Sources, store: str, week: int) -> DataFrame:
     roster_path = table_path(store, "roster")
     partitioned_write(merged, roster_path, ["team"])
     return lake_scan(spark, roster_path, schemas.ROSTER)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB over the raw feeds) of what the jobs publish
+# ---------------------------------------------------------------------------
+
+_LAKE_CTE = f"{T.POSITION_CTE}, {T.ROSTER_CTE}"
+
+BUILD_LAKE_SQL = f"WITH {_LAKE_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, count(*) AS rows FROM {n}" for n in schemas.LAKE_TABLES
+)
+
+TRIAL_RUN_WRITE_SQL = f"WITH {_LAKE_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, least(count(*), 100) AS rows FROM {n}" for n in schemas.LAKE_TABLES
+)
+
+ROSTER_WRITE_SQL = f"WITH {T.ROSTER_CTE}\nSELECT team, count(*) AS rows FROM roster GROUP BY team"
+
+ROSTER_UPSERT_SQL = T.ROSTER_SQL
+
+LAKE_PARTITION_READ_SQL = f"""WITH {T.POSITION_CTE},
+first_partition AS (SELECT team, game_id FROM lb_stats ORDER BY team, game_id LIMIT 1)
+SELECT lb.* FROM lb_stats lb JOIN first_partition f ON lb.team = f.team AND lb.game_id = f.game_id"""
+
+INCREMENTAL_WEEK_LOAD_SQL = f"""WITH {T.POSITION_CTE},
+last_week AS (SELECT DISTINCT gameId FROM games WHERE week = (SELECT max(week) FROM games))
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, game_id, count(*) AS rows FROM {n} WHERE game_id IN (SELECT gameId FROM last_week) GROUP BY game_id"
+    for n in schemas.POSITION_TABLES
+)

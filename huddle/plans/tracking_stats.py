@@ -352,3 +352,15 @@ SELECT r.gameId AS game_id, r.playId AS play_id, r.nflId AS nfl_id, r.frameId AS
 FROM p r JOIN p o ON r.gameId = o.gameId AND r.playId = o.playId AND r.team <> o.team
 WHERE r.route IS NOT NULL AND r.x IS NOT NULL AND r.y IS NOT NULL AND o.x IS NOT NULL AND o.y IS NOT NULL
 GROUP BY 1, 2, 3, 4"""
+
+HOME_IN_BOTH_WEEKS_SQL = """WITH h AS (SELECT DISTINCT t.nflId AS nfl_id, g.week, g.homeTeamAbbr AS team
+  FROM tracking t JOIN (SELECT DISTINCT * FROM games) g ON t.gameId = g.gameId
+  WHERE t.team = 'home' AND t.nflId IS NOT NULL)
+SELECT a.nfl_id, a.team AS team_w1, b.team AS team_w2
+FROM h a JOIN h b ON a.nfl_id = b.nfl_id
+WHERE a.week = (SELECT min(week) FROM games) AND b.week = (SELECT max(week) FROM games)"""
+
+PLAYER_PLAY_LOOKUP_SQL = f"""WITH k AS (SELECT gameId, playId, nflId FROM tracking WHERE nflId IS NOT NULL
+                ORDER BY gameId, playId, nflId LIMIT 1)
+SELECT {TRACKING_COLUMNS.replace('gameId', 't.gameId').replace('playId', 't.playId').replace('nflId', 't.nflId')}
+FROM tracking t JOIN k ON t.gameId = k.gameId AND t.playId = k.playId AND t.nflId = k.nflId"""
