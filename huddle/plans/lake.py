@@ -28,6 +28,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def snapshot_report(df: DataFrame) -> DataFrame:
+    """Materialize a job report as it is when the job ends.
+
+    Reports have a fixed, small number of rows (one per table, or per table and game of
+    one week), so they are collected once and returned as a local DataFrame: a later
+    run that rewrites the same files cannot change or break a report already returned.
+    """
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def _published_rows(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     """Rows per published table, read back from storage."""
     counts = [
@@ -35,7 +45,7 @@ def _published_rows(spark: SparkSession, root: str, names: list[str]) -> DataFra
         .select(F.lit(n).alias("table_name"), "rows")
         for n in names
     ]
-    return union_tables(counts)
+    return snapshot_report(union_tables(counts))
 
 
 def lake_tables(sources: Sources, checkpoint: bool = True) -> dict[str, DataFrame]:
@@ -143,7 +153,7 @@ def incremental_week_load(sources: Sources, root: str, week: int) -> DataFrame:
         .select(F.lit(name).alias("table_name"), "game_id", "rows")
         for name in tables
     ]
-    return union_tables(written)
+    return snapshot_report(union_tables(written))
 
 
 ROSTER_LOG_COLUMNS = ["nfl_id", "game_date", "game_id", "play_id", "team", "display_name", "position", "jersey_number"]

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from huddle.sources import schemas
 
 #: CSV options for the feeds: a header line, RFC-4180 quoting (a doubled quote inside a
-#: quoted field is one quote), and header names checked against the declared schema.
+#: quoted field is one quote), and each file's header checked against the declared schema.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -25,8 +25,12 @@ CSV_OPTIONS = {
     "multiLine": "false",
     "enforceSchema": "false",
     "mode": "PERMISSIVE",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX",
 }
 
+#: Timestamp layout for writing CSV feeds: microseconds and an explicit offset.
+CSV_WRITE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None, null_value: str | None = None) -> DataFrame:
     """Read a headed CSV file or folder.
@@ -45,8 +49,9 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None, n
 def csv_glob_scan(spark: SparkSession, pattern: str, schema: StructType | None = None) -> DataFrame:
     """Read every file matching a glob (for example one tracking file per week) as one table.
 
-    Duplicates across files are kept. Columns are matched by header name in each file,
-    not by position, so weekly files with reordered columns still line up.
+    Duplicates across files are kept. Each file's header is checked against the declared
+    schema, so a file whose columns are renamed or reordered fails the read instead of
+    silently shifting values into the wrong columns.
     """
     return csv_scan(spark, pattern, schema)
 
