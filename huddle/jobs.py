@@ -461,10 +461,10 @@ def roster_write(spark, source_dir):
 
 
 def lake_partition_read(spark, source_dir):
-    """Publish the lake, then read back the first (team, game) partition of lb_stats."""
+    """Publish lb_stats as the lake lays it out, then read back its first (team, game) partition."""
     s = _src(spark, source_dir)
     root = run_folder(spark, "lake")
-    LK.build_lake(s, root)
+    LK.publish({"lb_stats": T.lb_stats(_pp(s), s.plays)}, root)
     first = lake_scan(spark, LK.table_path(root, "lb_stats"), schemas.DEFENSE_STATS).agg(
         F.min(F.struct("team", "game_id")).alias("k")
     ).first()["k"]

@@ -80,14 +80,49 @@ def _log(p):
     return math.log(min(max(p, 1e-9), 1 - 1e-9))
 
 
-def test_route_classifier_is_accurate_on_held_out_receivers(spark, data_root):
-    s = read_sources(spark, f"{data_root}/sf0.1")
-    labelled = M.route_classifier(s.tracking).where("labelled AND holdout")
-    rows = labelled.select("route", "predicted_route").collect()
-    assert len(rows) > 30
+def _made_up_routes(spark, plays=900):
+    """Made-up tracking whose paths define the route: GO runs straight downfield, OUT breaks
+    toward the near sideline after a stem, IN breaks toward the middle; with noise."""
+    frames = spark.range(plays * 40).select(
+        (F.col("id") / 40).cast("long").alias("k"), (F.col("id") % 40 + 1).cast("int").alias("frameId"))
+    route_ix = F.pmod(F.col("k"), F.lit(3))
+    route = F.when(route_ix == 0, "GO").when(route_ix == 1, "OUT").otherwise("IN")
+    t = (F.col("frameId") - 1).cast("double")
+    noise = (F.rand(11) - 0.5) * 0.6
+    y0 = F.when(F.pmod(F.col("k"), F.lit(2)) == 0, 10.0).otherwise(43.0)
+    outward = F.when(y0 > 26.0, 1.0).otherwise(-1.0)
+    brk = F.greatest(t - 10.0, F.lit(0.0)) * 0.5
+    lateral = F.when(route_ix == 1, brk).when(route_ix == 2, -brk).otherwise(F.lit(0.0)) * outward
+    downfield = F.when(route_ix == 0, t * 0.8).otherwise(F.least(t, F.lit(10.0)) * 0.8 + brk * 0.2)
+    return frames.select(
+        (F.lit(1_600_000_000_000_000).cast("long") + F.col("k") * 10_000_000 + F.col("frameId") * 100_000)
+        .cast("timestamp").alias("time"),
+        (F.lit(20.0) + downfield + noise).alias("x"),
+        (y0 + lateral + noise).alias("y"),
+        F.lit(5.0).alias("s"), F.lit(1.0).alias("a"), F.lit(0.5).alias("dis"), F.lit(None).cast("double").alias("o"),
+        F.lit(None).cast("double").alias("dir"),
+        F.when(F.col("frameId") == 1, "ball_snap").otherwise("None").alias("event"),
+        F.col("k").alias("nflId"), F.lit("Made Up").alias("displayName"), F.lit(80).alias("jerseyNumber"),
+        F.lit("WR").alias("position"), F.col("frameId"), F.lit("home").alias("team"), F.lit(1).cast("long").alias("gameId"),
+        F.col("k").alias("playId"), F.lit("right").alias("playDirection"), route.alias("route"),
+    )
+
+
+def test_route_classifier_learns_routes_from_paths(spark):
+    scored = M.route_classifier(_made_up_routes(spark), num_trees=20, max_depth=5)
+    rows = scored.where("holdout").select("route", "predicted_route").collect()
+    assert len(rows) > 100
     accuracy = sum(r.route == r.predicted_route for r in rows) / len(rows)
-    majority = max(sum(r.route == x for r in rows) for x in {r.route for r in rows}) / len(rows)
-    assert accuracy > majority
+    assert accuracy > 0.9
+
+
+def test_route_classifier_scores_every_receiver_play(spark, data_root):
+    s = read_sources(spark, f"{data_root}/sf0.01")
+    scored = M.route_classifier(s.tracking, num_trees=10, max_depth=5)
+    labels = {r.route for r in s.tracking.where(F.col("route").isNotNull()).select("route").distinct().collect()}
+    assert scored.count() == scored.select("game_id", "play_id", "nfl_id").distinct().count() > 0
+    assert {r.predicted_route for r in scored.select("predicted_route").distinct().collect()} <= labels
+    assert scored.where("NOT labelled").count() > 0
 
 
 def _plan(df) -> str:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import shutil
 
 from helpers import rows_of
 from pyspark.sql import functions as F
@@ -27,7 +29,8 @@ def _arrive(spark, pieces, inbox, upto):
     for i, piece in enumerate(pieces[:upto]):
         target = f"{inbox}/arrival_{i:03d}.parquet"
         if not os.path.exists(target):
-            spark.read.parquet(piece).coalesce(1).write.parquet(target)
+            (part,) = glob.glob(f"{piece}/part-*.parquet")
+            shutil.copyfile(part, target)
 
 
 def test_ingest_survives_restart_and_drops_late_repeats(spark, odd_dir, scratch):
