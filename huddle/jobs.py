@@ -409,8 +409,8 @@ def quality_report(spark, source_dir):
 def load_tracking(spark, source_dir):
     """Validate tracking, write the typed table by game (and the quarantine), return the table."""
     out = run_folder(spark, "load_tracking")
-    valid, bad = LD.load_tracking(spark, f"{source_dir}/tracking.parquet")
-    partitioned_write(valid, f"{out}/tracking", ["gameId"])
+    valid, bad = LD.load_tracking(spark, f"{source_dir}/tracking.parquet", cluster_by_game=True)
+    partitioned_write(valid, f"{out}/tracking", ["gameId"], cluster=False)
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     return lake_scan(spark, f"{out}/tracking", schemas.TRACKING)
 

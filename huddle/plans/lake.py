@@ -49,13 +49,20 @@ def _published_rows(spark: SparkSession, root: str, names: list[str]) -> DataFra
 
 
 def lake_tables(sources: Sources, checkpoint: bool = True) -> dict[str, DataFrame]:
-    """The seven lake tables, sharing one reduction of tracking (checkpointed when asked)."""
+    """The seven lake tables, sharing one reduction of tracking and one join to plays.
+
+    With ``checkpoint`` the reduction and the joined player-plays are written to the
+    checkpoint folder, so checks and writes read them instead of recomputing.
+    """
     picks = T.player_play_picks(sources.tracking)
     if checkpoint:
         picks = picks.checkpoint(eager=True)
     pp = T.player_plays(None, sources.games, picks)
+    base = T.position_base(pp, sources.plays)
+    if checkpoint:
+        base = base.checkpoint(eager=True)
     roster = T.roster(None, sources.games, sources.player_bio, sources.players, picks)
-    return {"roster": roster, **T.position_tables(pp, sources.plays)}
+    return {"roster": roster, **T.position_tables_from_base(base)}
 
 
 def publish(tables: dict[str, DataFrame], root: str, max_records_per_file: int | None = None) -> None:

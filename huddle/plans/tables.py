@@ -363,6 +363,41 @@ def position_tables(pp: DataFrame, plays: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+TABLE_POSITIONS = {
+    "lb_stats": C.LINEBACKERS,
+    "safeties_stats": C.SAFETIES,
+    "cb_stats": C.CORNERBACKS,
+    "qb_stats": ["QB"],
+    "te_stats": ["TE"],
+    "wr_stats": ["WR"],
+}
+
+
+def position_base(pp: DataFrame, plays: DataFrame) -> DataFrame:
+    """Player-plays of every position any table keeps, joined once to their play's details.
+
+    All six tables are filters and projections of this one join, so a job that builds
+    them all (the lake build) joins player-plays to plays once instead of six times.
+    """
+    wanted = sorted({p for ps in TABLE_POSITIONS.values() for p in ps})
+    details = _play_details(plays, list(PLAY_COLUMNS))
+    return pp.where(F.col("position").isin(wanted)).join(details, ["game_id", "play_id"], "inner")
+
+
+def position_tables_from_base(base: DataFrame) -> dict[str, DataFrame]:
+    """The six per-position tables as filters of ``position_base``."""
+    failed = F.col("pass_result").isin(C.FAILED_PASS_RESULTS)
+    completed_pass = (F.col("play_type") == "play_type_pass") & (F.col("pass_result") == "C")
+    conditions = {"lb_stats": failed, "safeties_stats": failed, "cb_stats": failed,
+                  "qb_stats": F.lit(True), "te_stats": completed_pass, "wr_stats": completed_pass}
+    columns = {"lb_stats": DEFENSE_COLUMNS, "safeties_stats": DEFENSE_COLUMNS, "cb_stats": DEFENSE_COLUMNS,
+               "qb_stats": QB_COLUMNS, "te_stats": RECEIVER_COLUMNS, "wr_stats": RECEIVER_COLUMNS}
+    return {
+        name: base.where(F.col("position").isin(TABLE_POSITIONS[name]) & conditions[name]).select(*columns[name])
+        for name in TABLE_POSITIONS
+    }
+
+
 # Reference SQL of the position tables, built on the player_plays CTE.
 
 _DEF_SELECT = """SELECT pp.nfl_id, pp.team, pp.position, pp.play_id, pp.game_id,

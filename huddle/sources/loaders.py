@@ -44,19 +44,25 @@ def tracking_rules() -> list[tuple[str, Column]]:
     ]
 
 
-def validate_tracking(tracking: DataFrame) -> tuple[DataFrame, DataFrame]:
+def validate_tracking(tracking: DataFrame, cluster_by_game: bool = False) -> tuple[DataFrame, DataFrame]:
     """Valid tracking rows (one copy each) and the quarantined ones.
 
     Rows equal in (gameId, nflId, playId, time) are copies of one another, so one copy
     per that key is one copy per distinct row. Late rows are kept like any other.
+    ``cluster_by_game`` hash partitions valid rows by game first: the dedup then needs no
+    second shuffle, and a write partitioned by game gets each game from a single task.
+    A game's rows are bounded by the length of a game, so no task gets an unbounded group.
     """
     valid, quarantine = split_valid(tracking, tracking_rules())
+    if cluster_by_game:
+        valid = valid.repartition("gameId")
     return valid.dropDuplicates(["gameId", "nflId", "playId", "time"]), quarantine
 
 
-def load_tracking(spark: SparkSession, path: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
+def load_tracking(spark: SparkSession, path: str, fmt: str = "parquet", cluster_by_game: bool = False
+                  ) -> tuple[DataFrame, DataFrame]:
     """Read tracking (for example ``week*.csv``) with its declared schema and validate it."""
-    return validate_tracking(read_feed(spark, path, "tracking", fmt))
+    return validate_tracking(read_feed(spark, path, "tracking", fmt), cluster_by_game)
 
 
 def validate_plays(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
