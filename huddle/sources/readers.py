@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -144,11 +145,12 @@ def lake_scan(spark: SparkSession, path: str, schema: StructType, partition_filt
     straight on the scan, so only matching directories are listed and read. A table that
     was never written reads as empty.
     """
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    try:
+        df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
     for column, value in (partition_filter or {}).items():
         df = df.where(F.col(column) == F.lit(value))
     return df.select(*schema.fieldNames())

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import glob
+import io
 import json
 import math
 import os
@@ -102,7 +104,10 @@ def test_partition_read_prunes_directories(spark, odd_dir, scratch):
     partitioned_write(lb, f"{scratch}/lake/lb_stats", ["team", "game_id"])
     first = lb.select("team", "game_id").orderBy("team", "game_id").first()
     part = LK.lake_partition_read(spark, f"{scratch}/lake", first.team, first.game_id)
-    plan = part._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        part.explain()
+    plan = out.getvalue()
     assert "PartitionFilters" in plan and "isnotnull(team" in plan
     assert rows_of(part) == rows_of(lb.where((F.col("team") == first.team) & (F.col("game_id") == first.game_id)))
     assert LK.lake_partition_read(spark, f"{scratch}/lake", "NOPE", 1).count() == 0
