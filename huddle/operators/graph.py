@@ -14,12 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from huddle.session import checkpoint_root
+
 
 def connected_components(memberships: DataFrame, node: str, groups: list[str], max_rounds: int = 64) -> DataFrame:
     """``(node, component, size)``: component is the smallest node of its connected component.
 
     ``memberships`` has one row per (node, group) membership; null nodes are ignored.
     """
+    checkpoint_root(memberships.sparkSession)
     edges = (
         memberships.where(F.col(node).isNotNull())
         .select(F.col(node).alias("n"), F.struct(*groups).alias("g"))

@@ -19,6 +19,7 @@ from huddle.functions import columns as C
 from huddle.operators.relational import union_tables
 from huddle.plans import tables as T
 from huddle.plans.checks import check_non_empty, enforce, quality_report
+from huddle.session import checkpoint_root
 from huddle.sources import schemas
 from huddle.sources.readers import Sources, lake_scan
 from huddle.sources.writers import partition_inventory, partitioned_write
@@ -56,6 +57,7 @@ def lake_tables(sources: Sources, checkpoint: bool = True) -> dict[str, DataFram
     """
     picks = T.player_play_picks(sources.tracking)
     if checkpoint:
+        checkpoint_root(sources.spark)
         picks = picks.checkpoint(eager=True)
     pp = T.player_plays(None, sources.games, picks)
     base = T.position_base(pp, sources.plays)
@@ -138,6 +140,7 @@ def incremental_week_load(sources: Sources, root: str, week: int) -> DataFrame:
     spark = sources.spark
     games_w = _week_games(sources.games, week)
     tracking_w = sources.tracking.join(games_w.select("gameId"), "gameId", "left_semi")
+    checkpoint_root(spark)
     picks = T.player_play_picks(tracking_w).checkpoint(eager=True)
     pp = T.player_plays(None, games_w, picks)
     tables = T.position_tables(pp, sources.plays)

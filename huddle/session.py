@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,13 +32,17 @@ def build_session(master: str | None = None, app_name: str = "huddle", conf: dic
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's checkpoint folder);
-    a missing setting is an error, since a machine-local folder would not survive the
-    loss of an executor on a cluster.
+    Read from the session (``spark.checkpoint.dir`` or the context's checkpoint folder).
+    A local-mode session without one gets a fresh temporary folder, since everything runs
+    on one machine; on a cluster a missing setting is an error, because a machine-local
+    folder would not survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage (for example an "
