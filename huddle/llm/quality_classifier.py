@@ -102,14 +102,17 @@ def _logistic(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(b[0]), float(b[1])
 
 
-def fit_quality(labelled: DataFrame, text: Column, label: Column, key: Column, max_texts: int = 6000, epochs: int = 8) -> QualityModel:
-    """Fit a model on at most ``max_texts`` labelled texts, those that come first in the hashed order of ``key``.
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text", max_texts: int = 6000, epochs: int = 8
+) -> QualityModel:
+    """Fit a model on the texts of at most ``max_texts`` rows of ``labels``, those that come first in the hashed order of their ids.
 
-    ``label`` is 1 for good texts and 0 for others; null labels are ignored. With labels of one
+    ``label_col`` is 1 for good texts and 0 for others; null labels are ignored. With labels of one
     kind only, every text gets the same score: the smoothed share of good labels.
     """
-    sample = labelled.select(text.cast("string").alias("text"), label.cast("int").alias("good"), F.xxhash64(key).alias("at"))
-    sample = sample.where("good in (0, 1)").orderBy("at").limit(max_texts)
+    known = labels.select(F.col(id_col).alias("at"), F.col(label_col).cast("int").alias("good")).where("good in (0, 1)")
+    sample = F.broadcast(known.orderBy(F.xxhash64("at"), "at").limit(max_texts))  # max_texts ids
+    source = docs.select(F.col(id_col).alias("at"), F.col(text_col).cast("string").alias("text")).join(sample, "at")
 
     def bitmaps(batches):
         for batch in batches:
@@ -117,10 +120,11 @@ def fit_quality(labelled: DataFrame, text: Column, label: Column, key: Column, m
                 owner, grams = _features(texts)
                 rows = np.split(grams, np.searchsorted(owner, np.arange(1, len(texts))))
                 maps = [np.packbits(np.isin(np.arange(N_FEATURES), r)).tobytes() for r in rows]
-                yield pa.RecordBatch.from_arrays([pa.array(maps, pa.binary()), batch.column(1).slice(texts.first_row, len(texts))], names=["bits", "good"])
+                same = [batch.column(i).slice(texts.first_row, len(texts)) for i in (1, 2)]
+                yield pa.RecordBatch.from_arrays([pa.array(maps, pa.binary()), *same], names=["bits", "good", "at"])
 
     # Bounded: max_texts bitmaps of N_FEATURES bits, 25 MB by default.
-    found = sample.select("text", "good").mapInArrow(bitmaps, "bits binary, good int").toArrow()
+    found = source.select("text", "good", F.xxhash64("at").alias("at")).mapInArrow(bitmaps, "bits binary, good int, at long").toArrow().sort_by("at")
     good = np.array(found["good"].to_pylist(), dtype=bool)
     rows = [np.flatnonzero(np.unpackbits(np.frombuffer(b, np.uint8))) for b in found["bits"].to_pylist()]
     if good.all() or not good.any():

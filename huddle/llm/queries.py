@@ -105,8 +105,7 @@ def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fit_document_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn ``quality`` from the labelled documents outside the held-out fifth."""
-    known = labels.where(_fold(5) != 0).select("doc_id", "quality")
-    return fit_quality(docs.select("doc_id", "text").join(known, "doc_id"), F.col("text"), F.col("quality"), F.col("doc_id"))
+    return fit_quality(docs, labels.where(_fold(5) != 0))
 
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
