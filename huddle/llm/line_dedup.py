@@ -27,8 +27,8 @@ for _b in range(256):
     _NORMAL[_b] = _b if _b >= 128 else ord("0") if _c.isdigit() else ord(_c.lower()) if _c.isalpha() else 0
 
 
-def _lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of each line with a character: text, number in the text, start, end and first word; and all words' hashes."""
+def _lines(texts: Texts) -> tuple[np.ndarray, ...]:
+    """Of each line with a character: text, number in the text, start, end and first word; and all words' hashes and lengths."""
     starts, ends, _ = spans(texts.data != 10, texts.bounds)
     owner = np.searchsorted(texts.bounds, starts, "right") - 1
     feeds = np.concatenate([[0], np.cumsum(texts.data == 10)])
@@ -36,11 +36,13 @@ def _lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     normal = _NORMAL[texts.data]
     word_starts, word_ends, _ = spans(normal > 0, texts.bounds)
     hashes = hash_spans(normal, word_starts, word_ends)
-    return owner, number, starts, ends, np.append(np.searchsorted(word_starts, starts), len(hashes)), hashes
+    return owner, number, starts, ends, np.append(np.searchsorted(word_starts, starts), len(hashes)), hashes, word_ends - word_starts
 
 
 def _simhash(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A 64-bit SimHash of each run of word hashes; ``first`` holds the runs' starts and the total, no run is empty."""
+    if not len(hashes):
+        return np.zeros(0, np.uint64)
     out = np.zeros(len(first) - 1, np.uint64)
     for i in range(0, len(out), 2000):
         part = first[i : i + 2001]
@@ -79,18 +81,22 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: s
         for batch in batches:
             ids = batch.column(0)
             for texts in text_blocks(batch.column(1)):
-                owner, number, _, _, first, hashes = _lines(texts)
+                owner, number, _, _, first, hashes, lengths = _lines(texts)
                 long = np.flatnonzero(np.diff(first) >= max(min_words, 1))
                 sizes = np.diff(first)[long]
                 # The words of the lines that count, one after the other.
                 own = np.repeat(first[long] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                 kept, begin = hashes[own], np.concatenate([[0], np.cumsum(sizes)])
                 place = np.arange(len(kept)) - np.repeat(begin[:-1], sizes)
+                # Short words are in most lines and would make their hashes alike; they count where there are no others.
+                telling = lengths[own] >= 5
+                telling |= np.repeat(~(np.add.reduceat(telling, begin[:-1]) > 0) if len(long) else telling, sizes)
+                rare = np.concatenate([[0], np.cumsum(telling)])[begin]
                 total = np.concatenate([[0], np.cumsum(mix(kept + mix(place.astype(np.uint64))))]).astype(np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.take(pa.array(owner[long] + texts.first_row)), pa.array(number[long].astype(np.int32)), pa.array(sizes.astype(np.int32)),
-                        pa.array((total[begin[1:]] - total[begin[:-1]]).view(np.int64)), pa.array(_simhash(kept, begin).view(np.int64)),
+                        pa.array((total[begin[1:]] - total[begin[:-1]]).view(np.int64)), pa.array(_simhash(kept[telling], rare).view(np.int64)),
                     ],
                     names=["id", "line", "size", "words", "simhash"],
                 )
@@ -112,7 +118,7 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: s
         for batch in batches:
             picked = batch.column(2).to_pylist()
             for texts in text_blocks(batch.column(1)):
-                owner, number, _, _, first, hashes = _lines(texts)
+                owner, number, _, _, first, hashes, _ = _lines(texts)
                 at = {(o, n): i for i, (o, n) in enumerate(zip(owner.tolist(), number.tolist(), strict=True))}
                 found = [(w["words"], at[row, w["line"]]) for row in range(len(texts)) for w in picked[texts.first_row + row] if (row, w["line"]) in at]
                 yield pa.RecordBatch.from_arrays(
