@@ -1,49 +1 @@
-"""Column expressions: ids, names, heights, dates, team codes and ordering keys."""
-
-from huddle.functions.columns import (
-    ATTEMPT_RESULTS,
-    CORNERBACKS,
-    DEFENDERS,
-    FAILED_PASS_RESULTS,
-    LINEBACKERS,
-    PASS_RESULTS,
-    PLAY_TYPES,
-    SAFETIES,
-    TRACKING_SIDES,
-    age_on,
-    distance_band,
-    extract_id,
-    extract_slug,
-    height_feet,
-    height_inches,
-    id_token,
-    name_key,
-    nulls_last,
-    parse_date,
-    parse_game_date,
-    resolve_team,
-)
-
-__all__ = [
-    "ATTEMPT_RESULTS",
-    "CORNERBACKS",
-    "DEFENDERS",
-    "FAILED_PASS_RESULTS",
-    "LINEBACKERS",
-    "PASS_RESULTS",
-    "PLAY_TYPES",
-    "SAFETIES",
-    "TRACKING_SIDES",
-    "age_on",
-    "distance_band",
-    "extract_id",
-    "extract_slug",
-    "height_feet",
-    "height_inches",
-    "id_token",
-    "name_key",
-    "nulls_last",
-    "parse_date",
-    "parse_game_date",
-    "resolve_team",
-]
+"""Column expressions for ids, names, heights, dates and teams."""

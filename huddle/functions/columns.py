@@ -68,7 +68,7 @@ def height_inches(c) -> Column:
     text = F.trim(_col(c))
     parts = F.split(text, "-")
     feet_inches = F.get(parts, 0).try_cast("int") * 12 + F.get(parts, 1).try_cast("int")
-    return F.when(text.contains("-"), feet_inches).otherwise(text.try_cast("int"))
+    return F.when(text.rlike("^[0-9]+-[0-9]+$"), feet_inches).otherwise(text.try_cast("int"))
 
 
 US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
@@ -81,7 +81,7 @@ def parse_date(c, formats: tuple[tuple[str, str], ...] = ((US_DATE, "MM/dd/yyyy"
     The default tries ``MM/dd/yyyy`` (two-digit month and day), then ``yyyy-MM-dd``.
     Impossible dates (``02/30/1989``), unpadded ones (``2/8/1989``), ``NA`` and null give null.
     """
-    text = F.trim(_col(c))
+    text = _col(c)
     return F.coalesce(*[F.when(text.rlike(shape), F.try_to_date(text, fmt)) for shape, fmt in formats])
 
 

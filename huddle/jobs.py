@@ -2,8 +2,8 @@
 
 ``source_dir`` holds the feeds as ``<name>.parquet`` (tracking, games, plays, players,
 player_bio, season_roster, play_by_play). Jobs that publish or stream write under a
-fresh folder of the session's checkpoint root (shared storage on a cluster) and return
-what they wrote, read back. Queries with parameters use the defaults of their library
+folder of the session's checkpoint root (shared storage on a cluster) that is the same on
+every run, replace what an earlier run left there, and return what they wrote, read back. Queries with parameters use the defaults of their library
 function; where a parameter must name something in the data (a week, a game, a
 player), the job picks it from the data with a one-row aggregate.
 """
@@ -24,8 +24,9 @@ from huddle.plans import tracking_stats as K
 from huddle.plans.checks import check_birth_date_format as _check_birth
 from huddle.plans.checks import check_height_format as _check_height
 from huddle.plans.checks import check_non_empty as _check_non_empty
+from huddle.plans.checks import enforce
 from huddle.plans.checks import quality_report as _quality_report
-from huddle.session import run_folder
+from huddle.session import job_folder
 from huddle.sources import loaders as LD
 from huddle.sources import schemas
 from huddle.sources.readers import lake_scan, read_sources
@@ -45,6 +46,19 @@ def _roster(s) -> DataFrame:
     return T.roster(s.tracking, s.games, s.player_bio, s.players)
 
 
+def _published(spark, source_dir, name, build) -> DataFrame:
+    """Write a position table in team and game directories, and return it read back."""
+    s = _src(spark, source_dir)
+    root = job_folder(spark, "position_tables", source_dir)
+    LK.publish({name: build(_pp(s), s.plays)}, root)
+    return lake_scan(spark, LK.table_path(root, name), schemas.LAKE_TABLES[name])
+
+
+def _enforced(report: DataFrame) -> DataFrame:
+    """The report once all its checks have passed; a failed check raises."""
+    return report.sparkSession.createDataFrame(enforce(report), report.schema)
+
+
 # ---------------------------------------------------------------------------
 # Core tables
 # ---------------------------------------------------------------------------
@@ -69,18 +83,15 @@ def defense_plays(spark, source_dir):
 
 
 def lb_stats(spark, source_dir):
-    s = _src(spark, source_dir)
-    return T.lb_stats(_pp(s), s.plays)
+    return _published(spark, source_dir, "lb_stats", T.lb_stats)
 
 
 def safeties_stats(spark, source_dir):
-    s = _src(spark, source_dir)
-    return T.safeties_stats(_pp(s), s.plays)
+    return _published(spark, source_dir, "safeties_stats", T.safeties_stats)
 
 
 def cb_stats(spark, source_dir):
-    s = _src(spark, source_dir)
-    return T.cb_stats(_pp(s), s.plays)
+    return _published(spark, source_dir, "cb_stats", T.cb_stats)
 
 
 def defense_union(spark, source_dir):
@@ -89,8 +100,7 @@ def defense_union(spark, source_dir):
 
 
 def qb_stats(spark, source_dir):
-    s = _src(spark, source_dir)
-    return T.qb_stats(_pp(s), s.plays)
+    return _published(spark, source_dir, "qb_stats", T.qb_stats)
 
 
 def receiver_plays(spark, source_dir):
@@ -99,13 +109,11 @@ def receiver_plays(spark, source_dir):
 
 
 def te_stats(spark, source_dir):
-    s = _src(spark, source_dir)
-    return T.te_stats(_pp(s), s.plays)
+    return _published(spark, source_dir, "te_stats", T.te_stats)
 
 
 def wr_stats(spark, source_dir):
-    s = _src(spark, source_dir)
-    return T.wr_stats(_pp(s), s.plays)
+    return _published(spark, source_dir, "wr_stats", T.wr_stats)
 
 
 # ---------------------------------------------------------------------------
@@ -383,22 +391,22 @@ def approx_speed_percentiles(spark, source_dir):
 
 
 def check_height_format(spark, source_dir):
-    return _check_height(_roster(_src(spark, source_dir)))
+    return _enforced(_check_height(_roster(_src(spark, source_dir))))
 
 
 def check_birth_date_format(spark, source_dir):
-    return _check_birth(_roster(_src(spark, source_dir)))
+    return _enforced(_check_birth(_roster(_src(spark, source_dir))))
 
 
 def check_non_empty(spark, source_dir):
     s = _src(spark, source_dir)
-    return _check_non_empty(T.position_tables(_pp(s), s.plays))
+    return _enforced(_check_non_empty(T.position_tables(_pp(s), s.plays)))
 
 
 def quality_report(spark, source_dir):
     s = _src(spark, source_dir)
     tables = LK.lake_tables(s)
-    return _quality_report(tables["roster"], {n: tables[n] for n in schemas.POSITION_TABLES})
+    return _enforced(_quality_report(tables["roster"], {n: tables[n] for n in schemas.POSITION_TABLES}))
 
 
 # ---------------------------------------------------------------------------
@@ -408,7 +416,7 @@ def quality_report(spark, source_dir):
 
 def load_tracking(spark, source_dir):
     """Validate tracking, write the typed table by game (and the quarantine), return the table."""
-    out = run_folder(spark, "load_tracking")
+    out = job_folder(spark, "load_tracking", source_dir)
     valid, bad = LD.load_tracking(spark, f"{source_dir}/tracking.parquet", cluster_by_game=True)
     partitioned_write(valid, f"{out}/tracking", ["gameId"], cluster=False)
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -416,7 +424,7 @@ def load_tracking(spark, source_dir):
 
 
 def _load_with_quarantine(spark, source_dir, name, loader):
-    out = run_folder(spark, f"load_{name}")
+    out = job_folder(spark, f"load_{name}", source_dir)
     valid, bad = loader(spark, f"{source_dir}/{name}.parquet")
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     return valid
@@ -444,26 +452,26 @@ def load_player_bio(spark, source_dir):
 
 
 def build_lake(spark, source_dir):
-    return LK.build_lake(_src(spark, source_dir), run_folder(spark, "lake"))
+    return LK.build_lake(_src(spark, source_dir), job_folder(spark, "lake", source_dir))
 
 
 def trial_run_write(spark, source_dir):
-    return LK.trial_run_write(_src(spark, source_dir), run_folder(spark, "trial_lake"))
+    return LK.trial_run_write(_src(spark, source_dir), job_folder(spark, "trial_lake", source_dir))
 
 
 def partitioned_capped_write(spark, source_dir):
     s = _src(spark, source_dir)
-    return LK.partitioned_capped_write(T.lb_stats(_pp(s), s.plays), f"{run_folder(spark, 'capped')}/lb_stats")
+    return LK.partitioned_capped_write(T.lb_stats(_pp(s), s.plays), f"{job_folder(spark, 'capped', source_dir)}/lb_stats")
 
 
 def roster_write(spark, source_dir):
-    return LK.roster_write(_roster(_src(spark, source_dir)), f"{run_folder(spark, 'roster')}/roster")
+    return LK.roster_write(_roster(_src(spark, source_dir)), f"{job_folder(spark, 'roster', source_dir)}/roster")
 
 
 def lake_partition_read(spark, source_dir):
     """Publish lb_stats as the lake lays it out, then read back its first (team, game) partition."""
     s = _src(spark, source_dir)
-    root = run_folder(spark, "lake")
+    root = job_folder(spark, "lake", source_dir)
     LK.publish({"lb_stats": T.lb_stats(_pp(s), s.plays)}, root)
     first = lake_scan(spark, LK.table_path(root, "lb_stats"), schemas.DEFENSE_STATS).agg(
         F.min(F.struct("team", "game_id")).alias("k")
@@ -474,7 +482,7 @@ def lake_partition_read(spark, source_dir):
 def incremental_week_load(spark, source_dir):
     """Load every week one at a time into an empty lake; return the last week's partitions."""
     s = _src(spark, source_dir)
-    root = run_folder(spark, "incremental_lake")
+    root = job_folder(spark, "incremental_lake", source_dir)
     weeks = [r["week"] for r in T.distinct_games(s.games).select("week").distinct().orderBy("week").collect()]
     result = None
     for week in weeks:
@@ -485,7 +493,7 @@ def incremental_week_load(spark, source_dir):
 def roster_upsert(spark, source_dir):
     """Merge every week, one at a time, into an empty roster store; return the merged roster."""
     s = _src(spark, source_dir)
-    store = run_folder(spark, "roster_store")
+    store = job_folder(spark, "roster_store", source_dir)
     weeks = [r["week"] for r in T.distinct_games(s.games).select("week").distinct().orderBy("week").collect()]
     result = None
     for week in weeks:
@@ -499,23 +507,23 @@ def roster_upsert(spark, source_dir):
 
 
 def stream_tracking_ingest(spark, source_dir):
-    out = run_folder(spark, "stream_ingest")
-    stream = ST.tracking_stream(spark, source_dir, "tracking.parquet")
+    out = job_folder(spark, "stream_ingest", source_dir)
+    stream = ST.feed_stream(spark, f"{source_dir}/tracking.parquet")
     ST.ingest_tracking(stream, f"{out}/tracking", f"{out}/quarantine", f"{out}/_checkpoint")
     return ST.read_ingested(spark, f"{out}/tracking")
 
 
 def stream_player_plays(spark, source_dir):
     s = _src(spark, source_dir)
-    out = run_folder(spark, "stream_player_plays")
-    stream = ST.tracking_stream(spark, source_dir, "tracking.parquet")
+    out = job_folder(spark, "stream_player_plays", source_dir)
+    stream = ST.feed_stream(spark, f"{source_dir}/tracking.parquet")
     ST.stream_player_plays(stream, s.games, f"{out}/versions", f"{out}/_checkpoint")
     return ST.read_player_plays(spark, f"{out}/versions")
 
 
 def stream_play_summary(spark, source_dir):
-    out = run_folder(spark, "stream_play_summary")
-    stream = ST.tracking_stream(spark, source_dir, "tracking.parquet")
+    out = job_folder(spark, "stream_play_summary", source_dir)
+    stream = ST.feed_stream(spark, f"{source_dir}/tracking.parquet")
     ST.stream_play_summary(stream, f"{out}/versions", f"{out}/_checkpoint")
     return ST.read_play_summary(spark, f"{out}/versions")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from huddle.session import checkpoint_root
 
 
-def connected_components(memberships: DataFrame, node: str, groups: list[str], max_rounds: int = 64) -> DataFrame:
+def connected_components(memberships: DataFrame, node: str, groups: list[str]) -> DataFrame:
     """``(node, component, size)``: component is the smallest node of its connected component.
 
     ``memberships`` has one row per (node, group) membership; null nodes are ignored.
@@ -30,7 +30,8 @@ def connected_components(memberships: DataFrame, node: str, groups: list[str], m
         .checkpoint(eager=True)
     )
     labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         group_label = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("label"))
         node_label = edges.join(group_label, "g").groupBy("n").agg(F.min("label").alias("label"))
         hop = node_label.select(F.col("n").alias("label"), F.col("label").alias("label_of_label"))
@@ -46,10 +47,6 @@ def connected_components(memberships: DataFrame, node: str, groups: list[str], m
             .count()
         )
         labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("n").alias(node), F.col("label").alias("component"), F.col("size").cast("bigint")

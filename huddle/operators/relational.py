@@ -8,19 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dedup_by_key(df: DataFrame, keys: list[str], order_by: list[Column] | None = None) -> DataFrame:
-    """One row per key; null is a key value.
-
-    Without ``order_by`` any row of the key is kept (``dropDuplicates``, combined per
-    partition before the shuffle). With it, the first row in that order is kept; Spark
-    plans a partial per-partition group limit ahead of the shuffle.
-    """
-    if not order_by:
-        return df.dropDuplicates(keys)
-    window = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("_rn", F.row_number().over(window)).where(F.col("_rn") == 1).drop("_rn")
-
-
 def distinct_count_with_null(c: str) -> Column:
     """Exact distinct count in which null counts as one value."""
     return F.count_distinct(F.struct(F.col(c)))

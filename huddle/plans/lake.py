@@ -129,6 +129,19 @@ def _week_games(games: DataFrame, week: int) -> DataFrame:
     return T.distinct_games(games).where(F.col("week") == int(week))
 
 
+def _empty_vanished(spark: SparkSession, path: str, schema, new: DataFrame, week_ids: DataFrame) -> None:
+    """Overwrite with nothing those partitions of the week's games that have no rows any more.
+
+    A load replaces only partitions it has rows for, so a team that a correction takes out of a
+    game would stay. Two teams play a game, so the list is as short as the week's schedule.
+    """
+    keys = ["team", "game_id"]
+    stored = lake_scan(spark, path, schema).join(week_ids, "game_id", "left_semi").select(*keys).distinct()
+    nothing = spark.createDataFrame([], schema).drop(*keys)
+    for row in stored.join(new.select(*keys).distinct(), keys, "left_anti").collect():
+        nothing.write.mode("overwrite").parquet(f"{path}/team={row['team']}/game_id={row['game_id']}")
+
+
 def incremental_week_load(sources: Sources, root: str, week: int) -> DataFrame:
     """Rebuild the six position tables for the games of one week and replace only their partitions.
 
@@ -153,6 +166,7 @@ def incremental_week_load(sources: Sources, root: str, week: int) -> DataFrame:
     enforce(check_non_empty(after))
 
     for name, df in tables.items():
+        _empty_vanished(spark, table_path(root, name), schemas.LAKE_TABLES[name], df, week_ids)
         partitioned_write(df, table_path(root, name), schemas.LAKE_PARTITIONS[name], replace="partitions")
 
     written = [

@@ -39,7 +39,7 @@ def penalty_code_counts(plays: DataFrame) -> DataFrame:
     codes = (
         distinct_plays(plays)
         .select("gameId", "playId", "isDefensivePI", F.explode(F.split("penaltyCodes", ";")).alias("code"))
-        .withColumn("code", F.trim("code"))
+        .withColumn("code", F.regexp_replace("code", r"^\s+|\s+$", ""))
         .where(F.col("code") != "")
         .dropDuplicates(["gameId", "playId", "code"])
     )
@@ -154,7 +154,7 @@ EPA_BY_FORMATION_SQL = f"""SELECT offenseFormation AS offense_formation, count(*
 FROM {_DP} WHERE epa IS NOT NULL GROUP BY 1"""
 
 PENALTY_CODE_COUNTS_SQL = f"""WITH c AS (
-  SELECT DISTINCT gameId, playId, isDefensivePI, trim(unnest(string_split(penaltyCodes, ';'))) AS code
+  SELECT DISTINCT gameId, playId, isDefensivePI, regexp_replace(unnest(string_split(penaltyCodes, ';')), '^[[:space:]]+|[[:space:]]+$', '', 'g') AS code
   FROM {_DP} WHERE penaltyCodes IS NOT NULL)
 SELECT code, count(*) AS plays, count(*) FILTER (WHERE isDefensivePI) AS dpi_plays
 FROM c WHERE code <> '' GROUP BY code"""

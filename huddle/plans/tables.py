@@ -223,13 +223,13 @@ def roster(tracking: DataFrame | None, games: DataFrame, player_bio: DataFrame,
 HEIGHT_SQL = """round_even(CASE WHEN TRY_CAST(replace(trim({c}), '-', '.') AS DOUBLE) < 10
                         THEN TRY_CAST(replace(trim({c}), '-', '.') AS DOUBLE)
                         ELSE TRY_CAST(replace(trim({c}), '-', '.') AS DOUBLE) / 12 END, 1)"""
-HEIGHT_INCHES_SQL = """CASE WHEN contains(trim({c}), '-')
+HEIGHT_INCHES_SQL = """CASE WHEN regexp_full_match(trim({c}), '[0-9]+-[0-9]+')
                      THEN TRY_CAST(string_split(trim({c}), '-')[1] AS INTEGER) * 12
                           + TRY_CAST(string_split(trim({c}), '-')[2] AS INTEGER)
                      ELSE TRY_CAST(trim({c}) AS INTEGER) END"""
 BIRTH_DATE_SQL = """COALESCE(
-   CASE WHEN regexp_full_match(trim({c}), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN try_strptime(trim({c}), '%m/%d/%Y')::DATE END,
-   CASE WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(trim({c}), '%Y-%m-%d')::DATE END)"""
+   CASE WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN try_strptime({c}, '%m/%d/%Y')::DATE END,
+   CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({c}, '%Y-%m-%d')::DATE END)"""
 
 ROSTER_CTE = HOME_PLAYERS_CTE + f""",
 r_bio AS (

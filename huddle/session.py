@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -56,3 +57,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for the outputs of one run of a job."""
     return f"{checkpoint_root(spark)}/huddle/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_folder(spark: SparkSession, name: str, source_dir: str) -> str:
+    """The folder of a job's output for one source, the same on every run.
+
+    A rerun finds it again: it replaces what the job published, and a stream goes on where it stopped.
+    """
+    return f"{checkpoint_root(spark)}/huddle/{name}-{hashlib.sha256(source_dir.encode()).hexdigest()[:12]}"

@@ -144,8 +144,8 @@ WHERE gameId IS NOT NULL AND playId IS NOT NULL
 
 LOAD_GAMES_SQL = """SELECT DISTINCT *, try_strptime(gameDate, '%m/%d/%Y')::DATE AS game_date FROM games
 WHERE gameId IS NOT NULL AND week BETWEEN 1 AND 17
-  AND regexp_full_match(trim(gameDate), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
-  AND try_strptime(trim(gameDate), '%m/%d/%Y') IS NOT NULL"""
+  AND regexp_full_match(gameDate, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+  AND try_strptime(gameDate, '%m/%d/%Y') IS NOT NULL"""
 
 LOAD_PLAYER_BIO_SQL = """SELECT Player_Id AS player_id, string_split(Player_Id, '/')[1] AS slug,
        TRY_CAST(string_split(Player_Id, '/')[2] AS BIGINT) AS nfl_id, Name AS name, Position AS position,

@@ -89,19 +89,20 @@ class Sources:
     """The source feeds of one dataset, read lazily with their declared schemas.
 
     ``paths`` maps a feed name to its location; by default each feed is
-    ``<root>/<name>.parquet``. Feeds are only opened when first used.
+    ``<root>/<name>.<format>``. ``fmt`` is the format of all feeds, or maps the names of feeds
+    that aren't Parquet to theirs. Feeds are only opened when first used.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, paths: dict | None = None, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str | None = None, paths: dict | None = None, fmt: str | dict[str, str] = "parquet"):
         self.spark = spark
-        self.fmt = fmt
+        self.formats = {name: fmt if isinstance(fmt, str) else fmt.get(name, "parquet") for name in schemas.SOURCES}
         self.paths = dict(paths or {})
         if root is not None:
             for name in schemas.SOURCES:
-                self.paths.setdefault(name, f"{root.rstrip('/')}/{name}.parquet")
+                self.paths.setdefault(name, f"{root.rstrip('/')}/{name}.{self.formats[name]}")
 
     def feed(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.paths[name], name, self.fmt)
+        return read_feed(self.spark, self.paths[name], name, self.formats[name])
 
     @cached_property
     def tracking(self) -> DataFrame:
@@ -132,8 +133,8 @@ class Sources:
         return self.feed("play_by_play")
 
 
-def read_sources(spark: SparkSession, root: str, fmt: str = "parquet") -> Sources:
-    """Open the feeds stored as ``<root>/<name>.parquet``."""
+def read_sources(spark: SparkSession, root: str, fmt: str | dict[str, str] = "parquet") -> Sources:
+    """Open the feeds stored as ``<root>/<name>.<format>``."""
     return Sources(spark, root=root, fmt=fmt)
 
 

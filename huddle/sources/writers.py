@@ -42,26 +42,6 @@ def partitioned_write(
     writer.partitionBy(*by).parquet(path)
 
 
-def overwrite_table(df: DataFrame, path: str, by: list[str]) -> None:
-    """Replace the whole table on each run, stale partitions included."""
-    partitioned_write(df, path, by, replace="table")
-
-
-def clustered_write(df: DataFrame, path: str, by: list[str]) -> None:
-    """Shuffle on the partition columns so one task writes each directory."""
-    partitioned_write(df, path, by, cluster=True)
-
-
-def capped_write(df: DataFrame, path: str, by: list[str], max_records: int) -> None:
-    """Write with at most ``max_records`` rows in any data file."""
-    partitioned_write(df, path, by, max_records_per_file=max_records)
-
-
-def sample_write(df: DataFrame, path: str, by: list[str], n: int) -> None:
-    """Trial run: write any ``n`` rows of ``df`` (all when it has fewer), laid out as the full table."""
-    partitioned_write(df.limit(n), path, by)
-
-
 def partition_inventory(spark: SparkSession, path: str, schema: StructType, by: list[str]) -> DataFrame:
     """Rows and data files per partition directory of a written table, read back from storage."""
     df = lake_scan(spark, path, schema).withColumn("_file", F.input_file_name())

@@ -47,6 +47,15 @@ def tracking_stream(
     return reader.format(fmt).load(folder)
 
 
+def feed_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet tracking feed at ``path`` as a stream, whether it is one file or a folder of files."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    files = spark.read.schema(schemas.TRACKING).parquet(path).inputFiles()
+    if any(f.rstrip("/").endswith(f"/{name}") for f in files):  # one file: a stream reads folders only
+        return tracking_stream(spark, folder, name)
+    return tracking_stream(spark, path)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:

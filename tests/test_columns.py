@@ -65,3 +65,10 @@ def test_nulls_last_orders_values_before_nulls(spark):
     df = spark.createDataFrame([(1, None), (1, "b"), (1, "a"), (2, None)], "k int, v string")
     got = {r["k"]: r["m"]["v"] for r in df.groupBy("k").agg(F.min(C.nulls_last(v=F.col("v"))).alias("m")).collect()}
     assert got == {1: "a", 2: None}
+
+
+def test_texts_of_no_known_shape_give_null(spark):
+    row = spark.sql("SELECT '6-2-1' AS height, ' 02/08/1991' AS birth").select(
+        C.height_inches("height").alias("inches"), C.height_feet("height").alias("height"), C.parse_date("birth").alias("birth")
+    ).first()
+    assert tuple(row) == (None, None, None)

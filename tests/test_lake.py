@@ -81,6 +81,22 @@ def test_incremental_loads_in_any_order_equal_full_build(spark, mid_dir, scratch
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, report.collect()))
 
 
+def test_reloading_a_corrected_week_equals_a_rebuild(spark, mid_dir, scratch):
+    s = read_sources(spark, mid_dir)
+    root, rebuilt = f"{scratch}/lake", f"{scratch}/rebuilt"
+    for week in _weeks(s):
+        LK.incremental_week_load(s, root, week)
+    one = lake_scan(spark, f"{root}/lb_stats", schemas.LAKE_TABLES["lb_stats"]).orderBy("game_id", "team").first()
+    gone = lake_scan(spark, f"{root}/lb_stats", schemas.LAKE_TABLES["lb_stats"]).where((F.col("game_id") == one["game_id"]) & (F.col("team") == one["team"]))
+    players = [r["nfl_id"] for r in gone.select("nfl_id").distinct().collect()]
+    # Made-up correction: that team's linebackers were never in that game.
+    s.tracking = s.tracking.where(~((F.col("gameId") == one["game_id"]) & F.coalesce(F.col("nflId").isin(players), F.lit(False))))
+    week = s.games.where(F.col("gameId") == one["game_id"]).first()["week"]
+    LK.incremental_week_load(s, root, week)
+    LK.publish({n: t for n, t in LK.lake_tables(s).items() if n != "roster"}, rebuilt)
+    assert _lake_rows(spark, root, schemas.POSITION_TABLES) == _lake_rows(spark, rebuilt, schemas.POSITION_TABLES)
+
+
 def test_roster_upsert_laws(spark, mid_dir, scratch):
     s = read_sources(spark, mid_dir)
     weeks = _weeks(s)

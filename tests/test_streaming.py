@@ -62,3 +62,12 @@ def test_stream_player_plays_and_summary_equal_batch(spark, odd_dir, scratch):
                            f"{scratch}/ck_ps")
     assert rows_of(ST.read_player_plays(spark, f"{scratch}/pp")) == rows_of(T.player_plays(s.tracking, s.games))
     assert rows_of(ST.read_play_summary(spark, f"{scratch}/ps")) == rows_of(ST.play_summary(s.tracking))
+
+
+def test_a_feed_is_read_whole_as_one_file_and_as_a_folder(spark, small_dir, scratch):
+    s = read_sources(spark, small_dir)
+    s.tracking.repartition(3).write.parquet(f"{scratch}/tracking.parquet")
+    expected = rows_of(ST.play_summary(s.tracking))
+    for i, path in enumerate([f"{small_dir}/tracking.parquet", f"{scratch}/tracking.parquet"]):
+        ST.stream_play_summary(ST.feed_stream(spark, path), f"{scratch}/out_{i}", f"{scratch}/ck_{i}")
+        assert rows_of(ST.read_play_summary(spark, f"{scratch}/out_{i}")) == expected
