@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from huddle.llm.storage import stored
@@ -45,14 +45,39 @@ def link_components(links: DataFrame) -> DataFrame:
     return moved.join(smallest, "root").select("node", "component")
 
 
-def bucket_components(members: DataFrame, confirmed: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+#: Values are told apart by how often they occur: twice or more, four times or more, and so on up to this power of two.
+FREQUENCY_LEVELS = 12
+
+
+def shared_profiles(items: DataFrame) -> DataFrame:
+    """``(id, profile)`` of ``items(id, values)``: how many of an item's values are how frequent among the items.
+
+    Values that no other item has are left out. Two items have at most the sum of the smaller
+    counts of each level in common, which rules out most pairs without looking at their values.
+    """
+    values = items.select("id", F.explode("values").alias("value"))
+    frequent = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    levels = frequent.select("value", F.least(F.floor(F.log2("n")), F.lit(FREQUENCY_LEVELS)).alias("level"))
+    counts = [F.count_if(F.col("level") == k) for k in range(1, FREQUENCY_LEVELS + 1)]
+    return values.join(levels, "value").groupBy("id").agg(F.array(*counts).alias("profile"))
+
+
+def _total(profile: Column) -> Column:
+    return F.aggregate(profile, F.lit(0).cast("long"), lambda total, n: total + n)
+
+
+def bucket_components(
+    members: DataFrame, items: DataFrame, confirmed: Callable[[DataFrame], DataFrame], possible: Callable[[Column, Column, Column], Column]
+) -> DataFrame:
     """Components of the similar items among those that share a bucket: ``(node, component)``.
 
     ``members`` has ``(bucket, id, size, low, high)``, the last two being the bucket's smallest
-    and largest id; ``confirmed`` returns the pairs ``(a, b)`` of a table that are really similar,
-    which needs sizes within ``percent`` of each other. A bucket isn't expanded into its pairs:
-    members are compared with its two ends first, and only those that are then still in
-    different components are compared with each other. Items linked with nothing are left out.
+    and largest id, and ``items`` has ``(id, values)``. ``confirmed`` returns the pairs ``(a, b)``
+    of a table that are really similar; ``possible(common, size_a, size_b)`` tells whether items
+    of these sizes with so many values in common can be, and must not turn true when ``common``
+    falls or a size grows. A bucket isn't expanded into its pairs: members are compared with its
+    two ends first. Of those that are then still in different components, only pairs whose
+    profiles leave room for enough common values are compared. Items linked with nothing are left out.
     """
     ends = members.select(F.explode(F.array("low", "high")).alias("a"), F.col("id").alias("b")).where("a <> b")
     ends = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -60,12 +85,17 @@ def bucket_components(members: DataFrame, confirmed: Callable[[DataFrame], DataF
     groups = stored(link_components(links), "groups")
     inner = members.where("id <> low and id <> high").join(groups.withColumnRenamed("node", "id"), "id", "left")
     inner = inner.select("bucket", "id", "size", F.coalesce("component", "id").alias("component"))
-    split = inner.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    inner = stored(inner.join(split.select("bucket"), "bucket", "left_semi"), "undecided")
-    left, right = (inner.select("bucket", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "size", "component")]) for s in "ab")
-    rest = left.join(right, "bucket").where(
-        (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
-        & (F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
+    split = inner.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min("size").alias("least")).where("x < y")
+    inner = stored(inner.join(split.select("bucket", "least"), "bucket"), "undecided")
+    profiles = stored(shared_profiles(items.join(inner.select("id").distinct(), "id", "left_semi")), "profiles")
+    inner = inner.join(profiles, "id").where(possible(_total(F.col("profile")), F.col("size"), F.col("least")))
+    inner = stored(inner.select("bucket", "id", "size", "component", "profile"), "undecided")
+    left, right = (inner.select(*[F.col(c).alias(f"{c}_{s}") for c in inner.columns]) for s in "ab")
+    common = _total(F.zip_with("profile_a", "profile_b", lambda a, b: F.least(a, b)))
+    rest = left.join(
+        right,
+        (F.col("bucket_a") == F.col("bucket_b")) & (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
+        & possible(common, F.col("size_a"), F.col("size_b")),
     )
     more = stored(confirmed(rest.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()), "confirmed")
     return groups if more.isEmpty() else link_components(links.union(more))

@@ -14,7 +14,7 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from huddle.llm.components import bucket_components, with_ends
@@ -134,12 +134,16 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: s
             same = [100 * edit_distance(p, q) <= (100 - percent) * max(len(p), len(q)) for p, q in zip(x, y, strict=True)]
             yield pa.RecordBatch.from_pydict({"a": pa.array([v for v, s in zip(a, same, strict=True) if s], pa.int64()), "b": pa.array([v for v, s in zip(b, same, strict=True) if s], pa.int64())})
 
+    def possible(common: Column, size_a: Column, size_b: Column) -> Column:
+        """An edit distance is at least the longer line's words less those in common."""
+        return common * 100 >= F.greatest(size_a, size_b) * percent
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.toDF("a", "words_a"), "a").join(texts.toDF("b", "words_b"), "b")
         near = F.least(F.size("words_a"), F.size("words_b")) * 100 >= F.greatest(F.size("words_a"), F.size("words_b")) * percent
         return both.where(near).select("a", "b", "words_a", "words_b").mapInArrow(compare, "a long, b long")
 
-    groups = bucket_components(members, confirmed, percent).withColumnRenamed("node", "words")
+    groups = bucket_components(members, texts.toDF("id", "values"), confirmed, possible).withColumnRenamed("node", "words")
     grouped = classes.join(groups, "words", "left").select("words", "at", "n", F.coalesce("component", "words").alias("group"))
     firsts = grouped.groupBy("group").agg(F.min("at").alias("first"), F.sum("n").alias("n")).where("n > 1")
     repeated = grouped.join(firsts.drop("n"), "group").select("words", "first")

@@ -8,7 +8,8 @@
    large group of copies costs one row.
 3. Classes that agree in a band of slots are candidates. A bucket isn't expanded into all its
    pairs: its members are checked against its smallest and largest member first, and only members
-   that are still in different components are paired up.
+   that are still in different components, and have enough shingles that others have too, are
+   paired up.
 4. Candidates are confirmed on their full sets, and confirmed links are grouped into components.
 
 With 32 bands of 4 slots a pair at similarity 0.75 shares a bucket with probability 0.999995.
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from huddle.llm.components import bucket_components, with_ends
@@ -139,14 +140,16 @@ def near_duplicates(
     members = with_ends(heads.select(F.explode("bands").alias("bucket"), "id", F.col("n_shingles").alias("size")))
     sets = stored(_full_sets(docs, members.select("id").distinct(), id_col, text_col, width), "shingle-sets")
 
+    def similar(common: Column, size_a: Column, size_b: Column) -> Column:
+        return common * 100 >= (size_a + size_b - common) * percent
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs whose full sets are similar enough."""
         both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
         common = F.size(F.array_intersect("set_a", "set_b"))
-        union = F.size("set_a") + F.size("set_b") - common
-        return both.where(common * 100 >= union * percent).select("a", "b")
+        return both.where(similar(common, F.size("set_a"), F.size("set_b"))).select("a", "b")
 
-    groups = bucket_components(members, confirmed, percent)
+    groups = bucket_components(members, sets.toDF("id", "values"), confirmed, similar)
     of_class = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
     of_class = of_class.select(*same_set, F.coalesce("component", "first_id").alias("component_id"))
     joined = prints.join(of_class, same_set, "left").withColumn("component_id", F.coalesce("component_id", "id"))
