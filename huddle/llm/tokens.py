@@ -85,7 +85,9 @@ class SegmentEncoder:
         Segments that hold no white space but one leading space are encoded as one text with line
         feeds between them; there a line feed is always an id of its own.
         """
-        encode = lambda texts: self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        def encode(texts: list[str]) -> list:
+            return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
         plain = np.array([s.removeprefix(" ").split() == [s.removeprefix(" ")] for s in segments])
         joined = [s for s, p in zip(segments, plain, strict=True) if p]
         (feed,) = encode(["\n"])[0].ids
