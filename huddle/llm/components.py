@@ -23,28 +23,42 @@ def link_components(links: DataFrame) -> DataFrame:
     result is empty.
     """
     links = stored(links.select("a", "b").where("a <> b").distinct(), "links")
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    moved = nodes.withColumn("root", F.col("node"))
-    round_number = 0
+    hops = []
     while not links.isEmpty():
         both_ways = links.union(links.select("b", "a")).toDF("root", "to")
         both_ways = both_ways.union(both_ways.select("root", "root"))
-        rank = F.xxhash64(F.lit(round_number), "to")
+        rank = F.xxhash64(F.lit(len(hops)), "to")
         hop = both_ways.groupBy("root").agg(F.min(F.struct(rank.alias("rank"), "to")).alias("best"))
         hop = stored(hop.select("root", "best.to"), "hops")
-        moved = moved.join(hop, "root", "left").select("node", F.coalesce("to", "root").alias("root"))
         links = (
             links.join(hop.toDF("a", "a_to"), "a").join(hop.toDF("b", "b_to"), "b")
             .select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b"))
             .where("a <> b").distinct()
         )
         links = stored(links, "links")
-        moved = stored(moved, "moved")
-        round_number += 1
+        hops.append(hop)
+    if not hops:
+        return links.toDF("node", "component")
+    # From the last, smallest round back to the first, which has every node.
+    moved = hops.pop().toDF("node", "root")
+    while hops:
+        ends = moved.toDF("to", "end")
+        moved = hops.pop().join(ends, "to", "left").select(F.col("root").alias("node"), F.coalesce("end", "to").alias("root"))
+    moved = stored(moved, "moved")
     smallest = moved.groupBy("root").agg(F.min("node").alias("component"))
     return moved.join(smallest, "root").select("node", "component")
 
 
+def merge_components(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``groups(node, component)`` after adding ``links(a, b)``, of which only those between components count."""
+    for end in ("a", "b"):
+        links = links.join(groups.toDF(end, "component"), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    merged = stored(link_components(links), "merged")
+    nodes = groups.union(merged.select("node", "node")).distinct()
+    into = merged.toDF("component", "into")
+    return nodes.join(into, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+
+
 #: Values are told apart by how often they occur: twice or more, four times or more, and so on up to this power of two.
 FREQUENCY_LEVELS = 12
 
@@ -98,7 +112,7 @@ def bucket_components(
         & possible(common, F.col("size_a"), F.col("size_b")),
     )
     more = stored(confirmed(rest.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()), "confirmed")
-    return groups if more.isEmpty() else link_components(links.union(more))
+    return groups if more.isEmpty() else merge_components(groups, more)
 
 
 def with_ends(members: DataFrame) -> DataFrame:
