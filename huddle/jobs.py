@@ -17,8 +17,10 @@ from huddle.operators.graph import connected_components
 from huddle.plans import analyses as A
 from huddle.plans import lake as LK
 from huddle.plans import links as L
+from huddle.plans import matchups as MU
 from huddle.plans import models as M
 from huddle.plans import play_summaries as P
+from huddle.plans import reports as R
 from huddle.plans import tables as T
 from huddle.plans import tracking_stats as K
 from huddle.plans.checks import check_birth_date_format as _check_birth
@@ -26,10 +28,11 @@ from huddle.plans.checks import check_height_format as _check_height
 from huddle.plans.checks import check_non_empty as _check_non_empty
 from huddle.plans.checks import enforce
 from huddle.plans.checks import quality_report as _quality_report
+from huddle.plans.lake_questions import lake_questions as _lake_questions
 from huddle.session import job_folder
 from huddle.sources import loaders as LD
 from huddle.sources import schemas
-from huddle.sources.readers import lake_scan, read_sources
+from huddle.sources.readers import lake_scan, read_feed, read_sources
 from huddle.sources.writers import partitioned_write
 from huddle.streaming import tracking as ST
 
@@ -385,6 +388,50 @@ def approx_speed_percentiles(spark, source_dir):
     return K.approx_speed_percentiles(_src(spark, source_dir).tracking)
 
 
+# ---------------------------------------------------------------------------
+# Matchups and reports
+# ---------------------------------------------------------------------------
+
+
+def _whole_season(spark, source_dir, name) -> DataFrame:
+    """A feed with its knock-out games, which come as a feed of their own."""
+    regular = read_feed(spark, f"{source_dir}/{name}.parquet", name)
+    return regular.unionByName(read_feed(spark, f"{source_dir}/postseason_{name}.parquet", name))
+
+
+def qb_pressure_time(spark, source_dir):
+    return MU.qb_pressure_time(_whole_season(spark, source_dir, "tracking"))
+
+
+def coverage_assignments(spark, source_dir):
+    return MU.coverage_assignments(_whole_season(spark, source_dir, "tracking"), _whole_season(spark, source_dir, "plays"))
+
+
+def player_season_speed_profile(spark, source_dir):
+    s = _src(spark, source_dir)
+    return R.player_season_speed_profile(s.tracking, s.games)
+
+
+def receiver_target_share(spark, source_dir):
+    s = _src(spark, source_dir)
+    return R.receiver_target_share(_pp(s), s.plays)
+
+
+def game_sheet(spark, source_dir):
+    s = _src(spark, source_dir)
+    return R.game_sheet(s.games, s.plays, s.tracking)
+
+
+def source_gap_audit(spark, source_dir):
+    s = _src(spark, source_dir)
+    return R.source_gap_audit(s.tracking, s.games, s.plays, s.players, s.player_bio)
+
+
+def player_master(spark, source_dir):
+    s = _src(spark, source_dir)
+    return R.player_master(s.players, s.player_bio, s.season_roster, s.tracking, s.play_by_play)
+
+
 # ---------------------------------------------------------------------------
 # Checks
 # ---------------------------------------------------------------------------
@@ -455,6 +502,13 @@ def build_lake(spark, source_dir):
     return LK.build_lake(_src(spark, source_dir), job_folder(spark, "lake", source_dir))
 
 
+def lake_questions(spark, source_dir):
+    """Publish the lake, then answer the standing questions from it."""
+    root = job_folder(spark, "questioned_lake", source_dir)
+    LK.build_lake(_src(spark, source_dir), root)
+    return _lake_questions(spark, root)
+
+
 def trial_run_write(spark, source_dir):
     return LK.trial_run_write(_src(spark, source_dir), job_folder(spark, "trial_lake", source_dir))
 

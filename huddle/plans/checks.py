@@ -28,16 +28,21 @@ def _check_row(df: DataFrame, table: str, check: str, observed, passed) -> DataF
     )
 
 
-def check_height_format(roster: DataFrame, allowance: int = 0) -> DataFrame:
-    """Rows whose height is null or, written as text, still holds a ``-``."""
-    bad = F.count_if(F.col("height").isNull() | F.col("height").cast("string").contains("-"))
-    return _check_row(roster, "roster", "height_format", bad, lambda o: o <= allowance)
+def _check_format(roster: DataFrame, column: str, mark: str, allowance: int | None) -> DataFrame:
+    uncleaned = F.col(column).cast("string").contains(mark)
+    counts = roster.agg(F.count_if(F.col(column).isNull() | uncleaned).alias("observed"), F.count_if(uncleaned).alias("uncleaned"))
+    passed = F.col("uncleaned") == 0 if allowance is None else F.col("observed") <= allowance
+    return counts.select(F.lit("roster").alias("table_name"), F.lit(f"{column}_format").alias("check_name"), "observed", passed.alias("passed"))
 
 
-def check_birth_date_format(roster: DataFrame, allowance: int = 0) -> DataFrame:
-    """Rows whose birth date is null or, written as text, still holds a ``/``."""
-    bad = F.count_if(F.col("birth_date").isNull() | F.col("birth_date").cast("string").contains("/"))
-    return _check_row(roster, "roster", "birth_date_format", bad, lambda o: o <= allowance)
+def check_height_format(roster: DataFrame, allowance: int | None = 0) -> DataFrame:
+    """Rows whose height is null or, written as text, still holds a ``-``; without an allowance nulls don't fail."""
+    return _check_format(roster, "height", "-", allowance)
+
+
+def check_birth_date_format(roster: DataFrame, allowance: int | None = 0) -> DataFrame:
+    """Rows whose birth date is null or, written as text, still holds a ``/``; without an allowance nulls don't fail."""
+    return _check_format(roster, "birth_date", "/", allowance)
 
 
 def check_non_empty(tables: dict[str, DataFrame]) -> DataFrame:
@@ -46,7 +51,7 @@ def check_non_empty(tables: dict[str, DataFrame]) -> DataFrame:
     return union_tables(rows)
 
 
-def quality_report(roster: DataFrame | None, tables: dict[str, DataFrame], allowance: int = 0) -> DataFrame:
+def quality_report(roster: DataFrame | None, tables: dict[str, DataFrame], allowance: int | None = 0) -> DataFrame:
     """All checks of the lake in one report: roster formats, then non-empty position tables."""
     parts = []
     if roster is not None:

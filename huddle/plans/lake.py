@@ -73,10 +73,11 @@ def publish(tables: dict[str, DataFrame], root: str, max_records_per_file: int |
         partitioned_write(df, table_path(root, name), schemas.LAKE_PARTITIONS[name], max_records_per_file)
 
 
-def build_lake(sources: Sources, root: str, max_records_per_file: int | None = None, allowance: int = 0) -> DataFrame:
+def build_lake(sources: Sources, root: str, max_records_per_file: int | None = None, allowance: int | None = None) -> DataFrame:
     """Build all seven tables, check them, publish them; return rows per published table.
 
-    Raises ``QualityCheckError`` (and writes nothing) when a check fails. A rerun
+    Raises ``QualityCheckError`` (and writes nothing) when a check fails. ``allowance`` limits the
+    roster's unreadable heights, and its unreadable birth dates; by default there is no limit. A rerun
     replaces every table whole, so it repairs a run that stopped half way.
     """
     tables = lake_tables(sources)

@@ -7,7 +7,8 @@ import math
 
 import duckdb
 
-FEEDS = ["games", "plays", "tracking", "players", "player_bio", "season_roster", "play_by_play"]
+FEEDS = ["games", "plays", "tracking", "players", "player_bio", "season_roster", "play_by_play",
+         "postseason_games", "postseason_plays", "postseason_tracking"]
 
 
 def duck_views(folder: str) -> duckdb.DuckDBPyConnection:

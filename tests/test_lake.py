@@ -44,7 +44,7 @@ def test_failed_check_publishes_nothing(spark, mid_dir, scratch):
 
 def test_unreadable_heights_and_dates_block_the_odd_lake(spark, odd_dir, scratch):
     with pytest.raises(CK.QualityCheckError, match="roster.height_format"):
-        LK.build_lake(read_sources(spark, odd_dir), scratch)
+        LK.build_lake(read_sources(spark, odd_dir), scratch, allowance=0)
     assert not glob.glob(f"{scratch}/*")
 
 
