@@ -85,15 +85,16 @@ def bucket_components(
 ) -> DataFrame:
     """Components of the similar items among those that share a bucket: ``(node, component)``.
 
-    ``members`` has ``(bucket, id, size, low, high)``, the last two being the bucket's smallest
-    and largest id, and ``items`` has ``(id, values)``. ``confirmed`` returns the pairs ``(a, b)``
+    ``members`` comes from ``with_ends``, and ``items`` has ``(id, values)``. ``confirmed`` returns the pairs ``(a, b)``
     of a table that are really similar; ``possible(common, size_a, size_b)`` tells whether items
     of these sizes with so many values in common can be, and must not turn true when ``common``
     falls or a size grows. A bucket isn't expanded into its pairs: members are compared with its
     two ends first. Of those that are then still in different components, only pairs whose
     profiles leave room for enough common values are compared. Items linked with nothing are left out.
     """
-    ends = members.select(F.explode(F.array("low", "high")).alias("a"), F.col("id").alias("b")).where("a <> b")
+    both_ends = F.array(*[F.struct(F.col(end).alias("id"), F.col(f"{end}_size").alias("size")) for end in ("low", "high")])
+    ends = members.select(F.explode(both_ends).alias("end"), "id", "size").where("end.id <> id")
+    ends = ends.where(possible(F.least("end.size", "size"), F.col("end.size"), F.col("size"))).select(F.col("end.id").alias("a"), F.col("id").alias("b"))
     ends = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = stored(confirmed(ends), "confirmed")
     groups = stored(link_components(links), "groups")
@@ -116,6 +117,7 @@ def bucket_components(
 
 
 def with_ends(members: DataFrame) -> DataFrame:
-    """``(bucket, id, size)`` of all buckets with two or more ids, and the bucket's ``low`` and ``high`` id."""
-    crowded = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    """``(bucket, id, size)`` of all buckets with two or more ids, and the bucket's ``low`` and ``high`` id with their sizes."""
+    low, high = [F.min("id").alias("low"), F.min_by("size", "id").alias("low_size")], [F.max("id").alias("high"), F.max_by("size", "id").alias("high_size")]
+    crowded = members.groupBy("bucket").agg(*low, *high).where("low < high")
     return stored(members.join(crowded, "bucket"), "buckets")

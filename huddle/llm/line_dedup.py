@@ -1,17 +1,15 @@
 """Remove lines that repeat across a corpus, also when they differ in a few words.
 
 Lines are normalised to their words (lower case, digits equal, no punctuation). Equal ones form a
-class that one row stands for. Each class gets a 64-bit SimHash of its words, cut into four blocks.
-Lines that agree in two blocks are candidates: by the pigeonhole principle these include every
-pair that differs in at most two bits, and about half of those that differ in one word of fifty.
-Candidates are confirmed by their edit similarity over words and grouped; of each group the first
-occurrence stays.
+class that one row stands for. Two similar lines have runs of words in common: an edit changes at
+most two of a line's pairs of neighbouring words, so among one more pair than the allowed edits can
+change, taken from each line in the same fixed order, at least one is the same in both. Every
+class is keyed by these pairs, longest words first, as those are rarest. Lines that share a key are
+confirmed by their edit similarity over words and grouped; of each group the first occurrence stays.
 """
 
 from __future__ import annotations
 
-import itertools
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -39,18 +37,28 @@ def _lines(texts: Texts) -> tuple[np.ndarray, ...]:
     return owner, number, starts, ends, np.append(np.searchsorted(word_starts, starts), len(hashes)), hashes, word_ends - word_starts
 
 
-def _simhash(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """A 64-bit SimHash of each run of word hashes; ``first`` holds the runs' starts and the total, no run is empty."""
-    if not len(hashes):
-        return np.zeros(0, np.uint64)
-    out = np.zeros(len(first) - 1, np.uint64)
-    for i in range(0, len(out), 2000):
-        part = first[i : i + 2001]
-        bits = np.unpackbits(hashes[part[0] : part[-1]].view(np.uint8).reshape(-1, 8), axis=1)
-        ones = np.add.reduceat(bits, part[:-1] - part[0], axis=0, dtype=np.int32)
-        packed = np.packbits(2 * ones > np.diff(part)[:, None], axis=1)
-        out[i : i + 2000] = np.ascontiguousarray(packed).view(np.uint64)[:, 0]
-    return out
+def _run_keys(hashes: np.ndarray, lengths: np.ndarray, first: np.ndarray, width: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each line, of which lines at least ``percent`` similar share one, and each line's first key.
+
+    ``first`` holds the lines' first words and the total. A key is a run of ``width`` words and how
+    often the line has had it before.
+    """
+    sizes = np.diff(first)
+    of_word = np.repeat(np.arange(len(sizes)), sizes)
+    runs = window_hashes(hashes, width)
+    at = np.flatnonzero(of_word[: len(runs)] == of_word[width - 1 :]) if len(runs) else np.zeros(0, np.int64)
+    total = np.concatenate([[0], np.cumsum(lengths)])
+    length = np.minimum(total[at + width] - total[at], 255).astype(np.uint64)
+    runs, line = (np.uint64(255) - length) << np.uint64(56) | runs[at] >> np.uint64(8), of_word[at]
+    order = np.lexsort((runs, line))
+    runs, line = runs[order], line[order]
+    new = np.ones(len(runs), bool)
+    new[1:] = (runs[1:] != runs[:-1]) | (line[1:] != line[:-1])
+    starts = np.flatnonzero(new)
+    before = np.arange(len(runs)) - np.repeat(starts, np.diff(np.append(starts, len(runs))))
+    place = np.arange(len(runs)) - np.searchsorted(line, line)
+    kept = place <= width * (100 - percent) * sizes[line] // 100
+    return mix(runs[kept] + before[kept].astype(np.uint64)), np.searchsorted(line[kept], np.arange(len(sizes) + 1))
 
 
 def edit_distance(a: list, b: list) -> int:
@@ -76,6 +84,9 @@ def edit_distance(a: list, b: list) -> int:
 def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """``(id, lines)``: the numbers of the lines to remove from each document that has any."""
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    # Pairs of words are rarer than single ones, but where many edits are allowed no pair is sure to survive.
+    shortest = max(min_words, 1)
+    width = 2 if 2 * (100 - percent) * shortest // 100 <= shortest - 2 and percent > 50 else 1
 
     def describe(batches):
         for batch in batches:
@@ -88,29 +99,22 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: s
                 own = np.repeat(first[long] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                 kept, begin = hashes[own], np.concatenate([[0], np.cumsum(sizes)])
                 place = np.arange(len(kept)) - np.repeat(begin[:-1], sizes)
-                # Short words are in most lines and would make their hashes alike; they count where there are no others.
-                telling = lengths[own] >= 5
-                telling |= np.repeat(~(np.add.reduceat(telling, begin[:-1]) > 0) if len(long) else telling, sizes)
-                rare = np.concatenate([[0], np.cumsum(telling)])[begin]
+                keys, first_key = _run_keys(kept, lengths[own], begin, width, percent)
                 total = np.concatenate([[0], np.cumsum(mix(kept + mix(place.astype(np.uint64))))]).astype(np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.take(pa.array(owner[long] + texts.first_row)), pa.array(number[long].astype(np.int32)), pa.array(sizes.astype(np.int32)),
-                        pa.array((total[begin[1:]] - total[begin[:-1]]).view(np.int64)), pa.array(_simhash(kept[telling], rare).view(np.int64)),
+                        pa.array((total[begin[1:]] - total[begin[:-1]]).view(np.int64)), pa.ListArray.from_arrays(first_key.astype(np.int32), keys.view(np.int64)),
                     ],
-                    names=["id", "line", "size", "words", "simhash"],
+                    names=["id", "line", "size", "words", "keys"],
                 )
 
-    lines = stored(source.mapInArrow(describe, "id long, line int, size int, words long, simhash long"), "lines")
+    lines = stored(source.mapInArrow(describe, "id long, line int, size int, words long, keys array<long>"), "lines")
     classes = lines.groupBy("words").agg(
-        F.min(F.struct("id", "line")).alias("at"), F.first("size").alias("size"), F.first("simhash").alias("simhash"), F.count(F.lit(1)).alias("n")
+        F.min(F.struct("id", "line")).alias("at"), F.first("size").alias("size"), F.first("keys").alias("keys"), F.count(F.lit(1)).alias("n")
     )
     classes = stored(classes, "line-classes")
-    blocks = [F.shiftrightunsigned("simhash", 16 * i).bitwiseAND(0xFFFF) for i in range(4)]
-    keys = [
-        (F.shiftleft(blocks[i], 16) + blocks[j] + F.lit(k << 32)) for k, (i, j) in enumerate(itertools.combinations(range(4), 2))
-    ]
-    members = with_ends(classes.select(F.explode(F.array(*keys)).alias("bucket"), F.col("words").alias("id"), "size"))
+    members = with_ends(classes.select(F.explode("keys").alias("bucket"), F.col("words").alias("id"), "size"))
     wanted = classes.join(members.select(F.col("id").alias("words")).distinct(), "words", "left_semi")
     wanted = stored(wanted.groupBy("at.id").agg(F.collect_list(F.struct("at.line", "words")).alias("wanted")), "wanted-lines")
 

@@ -204,6 +204,28 @@ def test_repeated_lines_leave_one_occurrence(spark, nothing):
         assert line_dedup.edit_distance(a, b) == costs[-1]
 
 
+def test_similar_lines_are_found_as_by_comparing_all_pairs(spark):
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(300)]
+    lines = []
+    for i in range(240):
+        words = rng.choices(vocabulary, k=rng.randint(5, 40)) if i % 3 == 0 else rng.choice(lines[-6:]).split()
+        for _ in range(rng.randint(0, len(words) // 5 + 1) if i % 3 else 0):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = rng.choices(vocabulary, k=rng.randint(0, 1))
+        lines.append(" ".join(words))
+    for percent in (80, 60):
+        first = list(range(len(lines)))
+        for a, b in itertools.combinations(range(len(lines)), 2):
+            x, y = lines[a].split(), lines[b].split()
+            if min(len(x), len(y)) >= 5 and 100 * line_dedup.edit_distance(x, y) <= (100 - percent) * max(len(x), len(y)):
+                low, high = sorted((first[a], first[b]))
+                first = [low if f == high else f for f in first]
+        docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+        found = by_id(line_dedup.remove_repeated_lines(docs, percent=percent))
+        assert {i for i, r in found.items() if r["n_removed"]} == {i for i, f in enumerate(first) if f != i}
+
+
 def test_pages_give_their_article_only(spark):
     article = ["Headline & more", "A first paragraph that says quite a lot about the matter at hand, in several words.", "Short.", "A last paragraph, long enough to be seen as text as well, and then some."]
     page = (
