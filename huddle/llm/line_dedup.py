@@ -25,6 +25,15 @@ for _b in range(256):
     _NORMAL[_b] = _b if _b >= 128 else ord("0") if _c.isdigit() else ord(_c.lower()) if _c.isalpha() else 0
 
 
+def _single_letters(data: np.ndarray) -> np.ndarray:
+    """Starts and ends of the characters of scripts that put no spaces between words: Chinese, Japanese, Thai, Lao, Burmese and Khmer."""
+    after = np.append(data[1:], 0)
+    alone = (data >= 0xE3) & (data <= 0xE9) | (data == 0xF0) & (after >= 0xA0) | (data == 0xE0) & (after >= 0xB8) & (after <= 0xBB)
+    alone |= (data == 0xE1) & ((after >= 0x80) & (after <= 0x82) | (after == 0x9E) | (after == 0x9F))
+    starts = np.flatnonzero(alone)
+    return np.concatenate([starts, starts + np.where(data[starts] == 0xF0, 4, 3)])
+
+
 def _lines(texts: Texts) -> tuple[np.ndarray, ...]:
     """Of each line with a character: text, number in the text, start, end and first word; and all words' hashes and lengths."""
     starts, ends, _ = spans(texts.data != 10, texts.bounds)
@@ -32,13 +41,19 @@ def _lines(texts: Texts) -> tuple[np.ndarray, ...]:
     feeds = np.concatenate([[0], np.cumsum(texts.data == 10)])
     number = feeds[starts] - feeds[texts.bounds[owner]]
     normal = _NORMAL[texts.data]
-    word_starts, word_ends, _ = spans(normal > 0, texts.bounds)
+    word_starts, word_ends, _ = spans(normal > 0, np.unique(np.concatenate([texts.bounds, _single_letters(texts.data)])))
     hashes = hash_spans(normal, word_starts, word_ends)
     return owner, number, starts, ends, np.append(np.searchsorted(word_starts, starts), len(hashes)), hashes, word_ends - word_starts
 
 
-def _run_keys(hashes: np.ndarray, lengths: np.ndarray, first: np.ndarray, width: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each line, of which lines at least ``percent`` similar share one, and each line's first key.
+def _exact_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each line as it is written, without the white space around it; every line has a visible character."""
+    visible = np.flatnonzero(data > 32)
+    return hash_spans(data, visible[np.searchsorted(visible, starts)], visible[np.searchsorted(visible, ends) - 1] + 1)
+
+
+def _run_keys(hashes: np.ndarray, lengths: np.ndarray, first: np.ndarray, width: int, percent: int, shortest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each line of ``shortest`` words or more, of which lines at least ``percent`` similar share one, and each line's first key.
 
     ``first`` holds the lines' first words and the total. A key is a run of ``width`` words and how
     often the line has had it before.
@@ -57,7 +72,7 @@ def _run_keys(hashes: np.ndarray, lengths: np.ndarray, first: np.ndarray, width:
     starts = np.flatnonzero(new)
     before = np.arange(len(runs)) - np.repeat(starts, np.diff(np.append(starts, len(runs))))
     place = np.arange(len(runs)) - np.searchsorted(line, line)
-    kept = place <= width * (100 - percent) * sizes[line] // 100
+    kept = (place <= width * (100 - percent) * sizes[line] // 100) & (sizes[line] >= shortest)
     return mix(runs[kept] + before[kept].astype(np.uint64)), np.searchsorted(line[kept], np.arange(len(sizes) + 1))
 
 
@@ -92,19 +107,23 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: s
         for batch in batches:
             ids = batch.column(0)
             for texts in text_blocks(batch.column(1)):
-                owner, number, _, _, first, hashes, lengths = _lines(texts)
-                long = np.flatnonzero(np.diff(first) >= max(min_words, 1))
-                sizes = np.diff(first)[long]
-                # The words of the lines that count, one after the other.
-                own = np.repeat(first[long] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                owner, number, starts, ends, first, hashes, lengths = _lines(texts)
+                worded = np.flatnonzero(np.diff(first))
+                sizes = np.diff(first)[worded]
+                # The words of the lines that have any, one after the other.
+                own = np.repeat(first[worded] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                 kept, begin = hashes[own], np.concatenate([[0], np.cumsum(sizes)])
                 place = np.arange(len(kept)) - np.repeat(begin[:-1], sizes)
-                keys, first_key = _run_keys(kept, lengths[own], begin, width, percent)
+                keys, first_key = _run_keys(kept, lengths[own], begin, width, percent, shortest)
                 total = np.concatenate([[0], np.cumsum(mix(kept + mix(place.astype(np.uint64))))]).astype(np.uint64)
+                same = total[begin[1:]] - total[begin[:-1]]
+                # Short lines may differ in a digit or sign only and still say different things.
+                short = sizes < shortest
+                same[short] = _exact_hashes(texts.data, starts[worded[short]], ends[worded[short]])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        ids.take(pa.array(owner[long] + texts.first_row)), pa.array(number[long].astype(np.int32)), pa.array(sizes.astype(np.int32)),
-                        pa.array((total[begin[1:]] - total[begin[:-1]]).view(np.int64)), pa.ListArray.from_arrays(first_key.astype(np.int32), keys.view(np.int64)),
+                        ids.take(pa.array(owner[worded] + texts.first_row)), pa.array(number[worded].astype(np.int32)), pa.array(sizes.astype(np.int32)),
+                        pa.array(same.view(np.int64)), pa.ListArray.from_arrays(first_key.astype(np.int32), keys.view(np.int64)),
                     ],
                     names=["id", "line", "size", "words", "keys"],
                 )
@@ -161,7 +180,8 @@ def remove_repeated_lines(
     """``docs`` with repeated lines taken out of the text, and ``n_lines`` and ``n_removed`` per document.
 
     Of the lines that are equal or at least ``percent`` similar in their words, the first in the
-    order of id and place stays. Lines of fewer than ``min_words`` words always stay. A text
+    order of id and place stays. Lines of fewer than ``min_words`` words must be written alike. In
+    scripts without spaces each character counts as a word. Lines without a word always stay. A text
     keeps its other lines as they are; one that loses all becomes empty. Null texts stay null and
     have no lines, and an empty table gives an empty result. Ids are expected to be unique; rows
     that share one lose the same lines. All columns of ``docs`` are kept, but for earlier ones

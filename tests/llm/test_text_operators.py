@@ -191,7 +191,7 @@ def test_repeated_lines_leave_one_occurrence(spark, nothing):
     long = "the committee published its second annual report about river pollution in northern regions on"
     rows = [(1, f"{long} monday\nshort\nshort"), (2, f"{long.upper()}, Monday!\nshort"), (3, None), (4, ""), (5, "something else was written in this one line")]
     found = by_id(line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
-    assert {i: r["text"] for i, r in found.items()} == {1: rows[0][1], 2: "short", 3: None, 4: "", 5: rows[4][1]}
+    assert {i: r["text"] for i, r in found.items()} == {1: f"{long} monday\nshort", 2: "", 3: None, 4: "", 5: rows[4][1]}
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
     rng = random.Random(2)
     for _ in range(300):
@@ -204,6 +204,12 @@ def test_repeated_lines_leave_one_occurrence(spark, nothing):
         assert line_dedup.edit_distance(a, b) == costs[-1]
 
 
+def test_short_lines_and_lines_without_spaces_repeat_too(spark):
+    rows = [(1, "All rights reserved.\nChapter 1\n* * *\n本网站的所有内容均受版权保护。"), (2, "All rights reserved. \nChapter 2\n* * *\n本网站的所有内容都受版权保护。\n他昨天去了北京看朋友。")]
+    found = by_id(line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r["text"] for i, r in found.items()} == {1: rows[0][1], 2: "Chapter 2\n* * *\n他昨天去了北京看朋友。"}
+
+
 def test_similar_lines_are_found_as_by_comparing_all_pairs(spark):
     rng = random.Random(8)
     vocabulary = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(300)]
