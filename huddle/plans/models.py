@@ -3,9 +3,9 @@
 - ``completion_model``: probability that a pass attempt is completed, from pre-snap
   play features (down, distance, field position, score, box count, rushers, formation,
   personnel, dropback) and tracking (time to throw, route runners, separation when the
-  pass arrives). Logistic regression; every attempt is scored.
-- ``route_classifier``: names a receiver's route from his tracked path after the snap
-  (downfield and lateral offsets at fixed times, distance, speed), trained on labelled
+  pass arrives). Logistic regression learnt from attempts; every play is scored.
+- ``route_classifier``: names a receiver's route from his whole tracked path after the snap
+  (downfield and lateral offsets at shares of its length, duration, distance, speed), trained on labelled
   routes with a random forest, and labels the receivers whose route is missing.
 
 Features are built with DataFrame aggregates on Spark; training and scoring are Spark ML
@@ -48,9 +48,8 @@ TRACKING_NUMERIC = ["seconds_to_throw", "route_runners", "best_separation"]
 
 
 def completion_features(plays: DataFrame, tracking: DataFrame) -> DataFrame:
-    """One row per pass attempt (complete, incomplete, intercepted) with its features and label."""
-    attempts = distinct_plays(plays).where(F.col("passResult").isin(C.ATTEMPT_RESULTS))
-    attempts = attempts.withColumn("score_margin", F.col("preSnapHomeScore") - F.col("preSnapVisitorScore"))
+    """One row per play with its features; ``label`` is null unless it was a pass attempt (complete, incomplete, intercepted)."""
+    every = distinct_plays(plays).withColumn("score_margin", F.col("preSnapHomeScore") - F.col("preSnapVisitorScore"))
     throw = time_to_throw(tracking).select(
         F.col("game_id").alias("gameId"), F.col("play_id").alias("playId"), F.col("seconds").alias("seconds_to_throw")
     )
@@ -64,33 +63,38 @@ def completion_features(plays: DataFrame, tracking: DataFrame) -> DataFrame:
         .groupBy(F.col("game_id").alias("gameId"), F.col("play_id").alias("playId"))
         .agg(F.max("separation").alias("best_separation"))
     )
-    feats = attempts.join(throw, ["gameId", "playId"], "left").join(runners, ["gameId", "playId"], "left")
+    feats = every.join(throw, ["gameId", "playId"], "left").join(runners, ["gameId", "playId"], "left")
     feats = feats.join(separation, ["gameId", "playId"], "left")
-    filled = {c: 0.0 for c in PLAY_NUMERIC + TRACKING_NUMERIC}
-    feats = feats.select(
+    return feats.select(
         "gameId", "playId", "passResult",
-        *[F.col(c).cast("double").alias(c) for c in PLAY_NUMERIC + TRACKING_NUMERIC],
+        *[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in PLAY_NUMERIC + TRACKING_NUMERIC],
+        *[(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))).cast("double").alias(f"{c}_missing") for c in PLAY_NUMERIC + TRACKING_NUMERIC],
         *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in PLAY_CATEGORICAL],
-        (F.col("passResult") == "C").cast("double").alias("label"),
+        F.when(F.col("passResult").isin(C.ATTEMPT_RESULTS), (F.col("passResult") == "C").cast("double")).alias("label"),
         holdout_flag("gameId", "playId").alias("holdout"),
     )
-    return feats.fillna(filled)
 
 
 def completion_model(plays: DataFrame, tracking: DataFrame) -> DataFrame:
-    """Train on the non-held-out attempts and score every attempt.
+    """Train on the non-held-out attempts and score every play.
 
-    Returns ``game_id, play_id, pass_result, completed, completion_probability, holdout``.
+    Returns ``game_id, play_id, pass_result, completed, completion_probability, holdout``;
+    ``completed`` is null for plays without an attempt. Missing numbers count as the mean of
+    the training attempts, and a column of their own marks them.
     """
     feats = completion_features(plays, tracking).cache()
+    numeric = PLAY_NUMERIC + TRACKING_NUMERIC
+    training = F.col("label").isNotNull() & ~F.col("holdout")
+    means = feats.where(training).agg(*[F.avg(c).alias(c) for c in numeric]).first()
+    feats = feats.fillna({c: means[c] or 0.0 for c in numeric})
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in PLAY_CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in PLAY_CATEGORICAL],
                             outputCols=[f"{c}_oh" for c in PLAY_CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(
-        inputCols=PLAY_NUMERIC + TRACKING_NUMERIC + [f"{c}_oh" for c in PLAY_CATEGORICAL], outputCol="features"
+        inputCols=numeric + [f"{c}_missing" for c in numeric] + [f"{c}_oh" for c in PLAY_CATEGORICAL], outputCol="features"
     )
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, standardization=True)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(feats.where(~F.col("holdout")))
+    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(feats.where(training))
     scored = model.transform(feats)
     result = scored.select(
         F.col("gameId").alias("game_id"),
@@ -107,12 +111,12 @@ def completion_model(plays: DataFrame, tracking: DataFrame) -> DataFrame:
 # Route classifier
 # ---------------------------------------------------------------------------
 
-#: Seconds after the snap at which the path is sampled (frames are 0.1 s apart).
-PATH_SECONDS = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0]
+#: Shares of a path's length at which it is sampled; the last is its end.
+PATH_SHARES = [0.125, 0.25, 0.375, 0.5, 0.625, 0.75, 0.875, 1.0]
 
 
 def route_features(tracking: DataFrame) -> DataFrame:
-    """One row per receiver-play (WR, TE, RB) with his path after the snap, relative to where he lined up.
+    """One row per receiver-play (WR, TE, RB) with his whole path after the snap, relative to where it begins.
 
     Downfield is along the offense's direction of play; lateral is positive toward the
     sideline nearer to where he lined up, so mirror-image routes look alike.
@@ -125,26 +129,28 @@ def route_features(tracking: DataFrame) -> DataFrame:
     receivers = tracking.where(F.col("position").isin("WR", "TE", "RB"))
     samples = frame_samples(receivers, ["x", "y", "s", "dis", "route", "playDirection"], ["gameId", "playId", "nflId"])
     rel = samples.join(snap, ["gameId", "playId"], "inner").withColumn("t", F.col("frameId") - F.col("snap_frame"))
-    start = F.first(F.when(F.col("t") == 0, F.struct("x", "y")), ignorenulls=True)
+    point = F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), F.struct("t", "x", "y"))
     grouped = rel.where(F.col("t") >= 0).groupBy("gameId", "playId", "nflId").agg(
-        start.alias("start"),
-        *[F.first(F.when(F.col("t") == int(round(sec * 10)), F.struct("x", "y")), ignorenulls=True).alias(f"p{i}")
-          for i, sec in enumerate(PATH_SECONDS)],
+        F.array_sort(F.collect_list(point)).alias("path"),
         F.max("s").alias("max_speed"),
-        F.sum(F.when(F.col("t") <= 30, F.col("dis"))).alias("distance_3s"),
+        F.sum("dis").alias("distance"),
         F.max("route").alias("route"),
         F.max("playDirection").alias("direction"),
     )
+    grouped = grouped.where(F.size("path") > 0).withColumn("start", F.col("path")[0]).withColumn("end", F.element_at("path", -1))
+    for i, share in enumerate(PATH_SHARES):
+        grouped = grouped.withColumn(f"p{i}", F.col("path")[F.round((F.size("path") - 1) * share).cast("int")])
     forward = F.when(F.col("direction") == "left", -1.0).otherwise(1.0)
     outward = F.when(F.col("start.y") > FIELD_WIDTH / 2, 1.0).otherwise(-1.0)
     cols = []
-    for i in range(len(PATH_SECONDS)):
+    for i in range(len(PATH_SHARES)):
         cols.append(((F.col(f"p{i}.x") - F.col("start.x")) * forward).alias(f"down_{i}"))
         cols.append(((F.col(f"p{i}.y") - F.col("start.y")) * outward).alias(f"lat_{i}"))
-    feats = grouped.where(F.col("start").isNotNull()).select(
+    feats = grouped.select(
         "gameId", "playId", "nflId", "route", *cols,
         F.coalesce("max_speed", F.lit(0.0)).alias("max_speed"),
-        F.coalesce("distance_3s", F.lit(0.0)).alias("distance_3s"),
+        F.coalesce("distance", F.lit(0.0)).alias("distance"),
+        (F.col("end.t") - F.col("start.t")).cast("double").alias("duration"),
         holdout_flag("gameId", "playId", "nflId").alias("holdout"),
     )
     return feats.fillna(0.0)
@@ -156,7 +162,7 @@ def route_classifier(tracking: DataFrame, num_trees: int = 40, max_depth: int =
     Returns ``game_id, play_id, nfl_id, route, predicted_route, labelled, holdout``.
     """
     feats = route_features(tracking).cache()
-    feature_cols = [c for c in feats.columns if c.startswith(("down_", "lat_"))] + ["max_speed", "distance_3s"]
+    feature_cols = [c for c in feats.columns if c.startswith(("down_", "lat_"))] + ["max_speed", "distance", "duration"]
     labelled = feats.where(F.col("route").isNotNull())
     indexer = StringIndexer(inputCol="route", outputCol="label").fit(labelled)
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="features")

@@ -64,9 +64,10 @@ def test_player_team_components_match_union_find(spark, odd_dir):
 def test_completion_model_beats_the_base_rate_on_held_out_plays(spark, data_root):
     s = read_sources(spark, f"{data_root}/sf0.1")
     scored = M.completion_model(s.plays, s.tracking)
-    assert scored.count() == s.plays.dropDuplicates(["gameId", "playId"]).where(
-        F.col("passResult").isin("C", "I", "IN")).count()
-    held = scored.where("holdout").select("completed", "completion_probability").collect()
+    assert scored.where("completion_probability BETWEEN 0 AND 1").count() == s.plays.dropDuplicates(["gameId", "playId"]).count()
+    attempts = F.col("pass_result").isin("C", "I", "IN")
+    assert scored.where(attempts).count() < scored.count() and scored.where(~attempts & F.col("completed").isNotNull()).count() == 0
+    held = scored.where(attempts & F.col("holdout")).select("completed", "completion_probability").collect()
     assert len(held) > 20
     base = sum(r.completed for r in held) / len(held)
     loss_model = -sum(
@@ -82,20 +83,20 @@ def _log(p):
     return math.log(min(max(p, 1e-9), 1 - 1e-9))
 
 
-def _made_up_routes(spark, plays=900):
+def _made_up_routes(spark, plays=900, length=40, stem=10.0):
     """Made-up tracking whose paths define the route: GO runs straight downfield, OUT breaks
     toward the near sideline after a stem, IN breaks toward the middle; with noise."""
-    frames = spark.range(plays * 40).select(
-        (F.col("id") / 40).cast("long").alias("k"), (F.col("id") % 40 + 1).cast("int").alias("frameId"))
+    frames = spark.range(plays * length).select(
+        (F.col("id") / length).cast("long").alias("k"), (F.col("id") % length + 1).cast("int").alias("frameId"))
     route_ix = F.pmod(F.col("k"), F.lit(3))
     route = F.when(route_ix == 0, "GO").when(route_ix == 1, "OUT").otherwise("IN")
     t = (F.col("frameId") - 1).cast("double")
     noise = (F.rand(11) - 0.5) * 0.6
     y0 = F.when(F.pmod(F.col("k"), F.lit(2)) == 0, 10.0).otherwise(43.0)
     outward = F.when(y0 > 26.0, 1.0).otherwise(-1.0)
-    brk = F.greatest(t - 10.0, F.lit(0.0)) * 0.5
+    brk = F.greatest(t - stem, F.lit(0.0)) * 0.5
     lateral = F.when(route_ix == 1, brk).when(route_ix == 2, -brk).otherwise(F.lit(0.0)) * outward
-    downfield = F.when(route_ix == 0, t * 0.8).otherwise(F.least(t, F.lit(10.0)) * 0.8 + brk * 0.2)
+    downfield = F.when(route_ix == 0, t * 0.8).otherwise(F.least(t, F.lit(stem)) * 0.8 + brk * 0.2)
     return frames.select(
         (F.lit(1_600_000_000_000_000).cast("long") + F.col("k") * 10_000_000 + F.col("frameId") * 100_000)
         .cast("timestamp").alias("time"),
@@ -110,8 +111,9 @@ def _made_up_routes(spark, plays=900):
     )
 
 
-def test_route_classifier_learns_routes_from_paths(spark):
-    scored = M.route_classifier(_made_up_routes(spark), num_trees=20, max_depth=5)
+@pytest.mark.parametrize(("length", "stem"), [(40, 10.0), (70, 40.0)], ids=["early break", "late break"])
+def test_route_classifier_learns_routes_from_paths(spark, length, stem):
+    scored = M.route_classifier(_made_up_routes(spark, length=length, stem=stem), num_trees=20, max_depth=5)
     rows = scored.where("holdout").select("route", "predicted_route").collect()
     assert len(rows) > 100
     accuracy = sum(r.route == r.predicted_route for r in rows) / len(rows)
