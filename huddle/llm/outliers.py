@@ -6,7 +6,8 @@ covariance determinant: the half of a group whose covariance has the smallest de
 that bad texts can't widen the estimate that should expose them. It is found by concentration
 steps: take the half nearest to the current estimate, estimate anew, repeat. Every step is one
 grouped sum over a narrow table, pre-aggregated before its shuffle, so a source with a third of
-all rows is no special case.
+all rows is no special case. A group's estimate is blended with that of its language, and this with
+that of all texts, the more so the fewer texts it has.
 """
 
 from __future__ import annotations
@@ -104,8 +105,12 @@ _X = range(len(UNITS))
 _PAIRS = [(i, j) for i in _X for j in _X if i <= j]
 
 
+def _inverse(cov: np.ndarray) -> np.ndarray:
+    return np.linalg.inv(cov + np.eye(len(UNITS)))
+
+
 def _estimates(half: DataFrame) -> DataFrame:
-    """Per group: mean vector ``m`` and inverse covariance ``w`` of the rows given."""
+    """Per group: number ``n``, mean vector ``m``, covariance ``c`` and its inverse ``w`` of the rows given."""
     sums = half.groupBy("group").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.avg(f"x{i}").alias(f"m{i}") for i in _X],
@@ -118,10 +123,39 @@ def _estimates(half: DataFrame) -> DataFrame:
             cov = np.zeros((len(f), len(UNITS), len(UNITS)))
             for i, j in _PAIRS:
                 cov[:, i, j] = cov[:, j, i] = f[f"c{i}{j}"].to_numpy() - mean[:, i] * mean[:, j]
-            inverse = np.linalg.inv(cov * _HALF_TO_ALL + np.eye(len(UNITS)))
-            yield pd.DataFrame({"group": f["group"], "m": list(mean), "w": list(inverse.reshape(len(f), -1))})
+            cov *= _HALF_TO_ALL
+            flat = {"c": list(cov.reshape(len(f), -1)), "w": list(_inverse(cov).reshape(len(f), -1))}
+            yield pd.DataFrame({"group": f["group"], "n": f["n"], "m": list(mean), **flat})
+
+    return sums.mapInPandas(invert, "group string, n long, m array<double>, c array<double>, w array<double>")
 
-    return sums.mapInPandas(invert, "group string, m array<double>, w array<double>")
+
+def _blended(estimates: DataFrame, groups: DataFrame, prior: float) -> DataFrame:
+    """``(own, m, w)`` for each row of ``groups(groups)``, an array from all texts down to the ``own`` group.
+
+    Each level's estimate is mixed with the one above it, which counts as much as ``prior`` texts.
+    The mixture's covariance includes how far apart the two means are, so that a small group that
+    differs from the others is judged with more tolerance, not by the others' standards.
+    """
+
+    levels = groups.select("groups", F.posexplode("groups").alias("level", "group")).join(estimates, "group")
+    chains = levels.groupBy("groups").agg(F.array_sort(F.collect_list(F.struct("level", "n", "m", "c"))).alias("levels"))
+    chains = chains.select(F.element_at("groups", -1).alias("own"), *[F.col(f"levels.{x}").alias(x) for x in "nmc"])
+
+    def blend(frames):
+        for f in frames:
+            means, inverses = [], []
+            for numbers, level_means, covs in zip(f["n"], f["m"], f["c"], strict=True):
+                mean, cov = np.array(level_means[0]), np.reshape(covs[0], (len(UNITS), -1))
+                for n, own_mean, own_cov in zip(numbers[1:], level_means[1:], covs[1:], strict=True):
+                    share, apart = n / (n + prior), own_mean - mean
+                    cov = share * np.reshape(own_cov, cov.shape) + (1 - share) * cov + share * (1 - share) * np.outer(apart, apart)
+                    mean = mean + share * apart
+                means.append(mean)
+                inverses.append(_inverse(cov).reshape(-1))
+            yield pd.DataFrame({"own": f["own"], "m": means, "w": inverses})
+
+    return chains.mapInPandas(blend, "own string, m array<double>, w array<double>")
 
 
 def _distance() -> Column:
@@ -138,33 +172,30 @@ def _nearest_half(measured: DataFrame) -> DataFrame:
 
 def flag_outliers(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_cols: tuple[str, ...] = ("lang", "source"),
-    min_group: int = 200, steps: int = 4, max_distance: float = 25.0,
+    prior: float = 20.0, steps: int = 4, max_distance: float = 25.0,
 ) -> DataFrame:
     """``(id_col, STATISTICS, base_failed, distance, kept)``, one row per row of ``docs``.
 
     ``base_failed`` marks texts of fewer than 50 words, or with more than half of their words in
     repeated 3-word windows; they take no part in the estimates and have no distance. Others are
-    kept if their squared distance is at most ``max_distance``. Groups of fewer than
-    ``min_group`` such texts are judged by the estimate over all texts. Null texts have no words
+    kept if their squared distance is at most ``max_distance``. The estimate of the
+    groups above, by the leading ``group_cols`` and of all texts, counts as ``prior`` texts of each group. Null texts have no words
     and fail; null languages or sources form a group of their own; an empty table gives an empty result.
     """
     found = with_statistics(docs, id_col, text_col, list(group_cols))
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
-    own = F.to_json(F.struct(*[f"group_{i}" for i in range(len(group_cols))]))
-    rows = stored(found.select("id", own.alias("own"), *STATISTICS, failed.alias("base_failed")), "statistics")
-    judged = rows.where("not base_failed").select("id", "own", *_vector())
-    groups = judged.groupBy("own").agg((F.count(F.lit(1)) >= min_group).alias("large"))
-    grouped = judged.select(F.lit("").alias("group"), *[f"x{i}" for i in _X]).union(
-        judged.join(groups.where("large"), "own").select(F.col("own").alias("group"), *[f"x{i}" for i in _X])
-    )
+    groups = F.array(F.lit(""), *[F.to_json(F.struct(*[f"group_{i}" for i in range(n + 1)])) for n in range(len(group_cols))])
+    rows = stored(found.select("id", groups.alias("groups"), *STATISTICS, failed.alias("base_failed")), "statistics")
+    judged = rows.where("not base_failed").select("groups", *_vector())
+    grouped = judged.select(F.explode("groups").alias("group"), *[f"x{i}" for i in _X])
     center = grouped.groupBy("group").agg(*[F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"center{i}") for i in _X])
     off = sum(((F.col(f"x{i}") - F.col(f"center{i}")) ** 2 for i in _X), F.lit(0.0))
     half = _nearest_half(grouped.join(center, "group").withColumn("distance", off))
     for _ in range(steps):
         estimates = stored(_estimates(half), "estimates")
         half = _nearest_half(grouped.join(estimates, "group").withColumn("distance", _distance()))
-    of_group = groups.select("own", F.when(F.col("large"), F.col("own")).otherwise("").alias("group")).join(estimates, "group")
-    scored = rows.select("*", *_vector()).join(of_group, "own", "left")
+    of_group = stored(_blended(estimates, judged.select("groups").distinct(), prior), "estimates")
+    scored = rows.select("*", F.element_at("groups", -1).alias("own"), *_vector()).join(of_group, "own", "left")
     distance = F.when(~F.col("base_failed"), _distance())
     kept = ~F.col("base_failed") & (distance <= max_distance)
     return scored.select(F.col("id").alias(id_col), *STATISTICS, "base_failed", distance.alias("distance"), kept.alias("kept"))

@@ -129,6 +129,13 @@ def test_outliers_have_exact_statistics_and_stand_out(spark, docs, texts, nothin
     assert outliers.flag_outliers(nothing).count() == 0
 
 
+def test_small_groups_are_judged_by_their_own_texts(spark):
+    rows = [(i, " ".join(f"w{100000 + (i + 1) * k}" for k in range(1, 99)), "en", "s", "") for i in range(400)]
+    rows += [(1000 + i, " ".join(f"verylongcompound{100000 + (i + 1) * k}" for k in range(1, 99)), "de", "s", "") for i in range(60)]
+    found = by_id(outliers.flag_outliers(spark.createDataFrame(rows, SCHEMA)))
+    assert all(r["kept"] for r in found.values())
+
+
 def test_language_model_equals_plain_counts(docs, texts, nothing, monkeypatch):
     monkeypatch.setattr(ngram_lm, "BLOCK_BYTES", 5000)  # several blocks and shards
     tokens = {i: [*words_of(t, lower=True), None] for i, t in texts.items()}
