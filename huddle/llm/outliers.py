@@ -87,9 +87,9 @@ def with_statistics(docs: DataFrame, id_col: str, text_col: str, group_cols: lis
 
 
 #: What a deviation of one unit means: 5% in mean word length, and steps in the square roots of the
-#: shares of symbols and of repeated words. Spreads below one unit count as one unit, so that a group
-#: of texts without any symbol doesn't reject the first one that has a few.
-UNITS = (0.05, 0.05, 0.2)
+#: shares of symbols and of repeated words. One unit is added to a group's own spread, so that a group
+#: of texts without any symbol or repeated word doesn't reject the first one that has a few.
+UNITS = (0.05, 0.05, 0.1)
 
 
 def _vector() -> list[Column]:

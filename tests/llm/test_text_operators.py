@@ -136,6 +136,14 @@ def test_small_groups_are_judged_by_their_own_texts(spark):
     assert all(r["kept"] for r in found.values())
 
 
+def test_many_repeated_words_stand_out_where_others_have_none(spark):
+    texts = [[f"w{100000 + (i + 1) * k}" for k in range(1, 101)] for i in range(300)]
+    texts[7][:40] = texts[7][:20] * 2
+    texts[8][:6] = texts[8][:3] * 2
+    found = by_id(outliers.flag_outliers(spark.createDataFrame([(i, " ".join(t), "en", "s", "") for i, t in enumerate(texts)], SCHEMA)))
+    assert found[7]["n_repeat_words"] == 40 and {i for i, r in found.items() if not r["kept"]} == {7}
+
+
 def test_language_model_equals_plain_counts(docs, texts, nothing, monkeypatch):
     monkeypatch.setattr(ngram_lm, "BLOCK_BYTES", 5000)  # several blocks and shards
     tokens = {i: [*words_of(t, lower=True), None] for i, t in texts.items()}
