@@ -1,11 +1,12 @@
 """The training-text operators applied to whole tables: each function takes ``(spark, source_dir)``.
 
-``source_dir`` holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as ``<name>.parquet``. The
+``source_dir`` holds ``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings`` as ``<name>.parquet``. The
 folder of public tokenizer files comes from the environment variable ``TOKENIZER_DIR`` of the process that starts the job.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,11 @@ from huddle.llm.minhash import near_duplicates
 from huddle.llm.ngram_lm import score_texts
 from huddle.llm.outliers import STATISTICS, flag_outliers
 from huddle.llm.packing import pack
+from huddle.llm.periodic_runs import periodic_runs
+from huddle.llm.pivot_clustering import cluster_vectors
 from huddle.llm.quality_classifier import QualityModel, fit_quality, score_quality
+from huddle.llm.simhash import near_fingerprints
+from huddle.llm.storage import stored
 from huddle.llm.substring_dedup import remove_repeated_passages
 from huddle.llm.token_files import read_token_files, write_token_files
 from huddle.llm.tokens import read_tokenizer
@@ -113,3 +118,36 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents")
     scores = score_quality(docs, fit_document_quality(docs, _table(spark, source_dir, "labels")))
     return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """How often each text falls into repeating itself, its longest such stretch, and digests of all of them and of the text without them."""
+    found = periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("short"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    found = found.select("doc_id", "runs", "text", F.when(F.size("runs") > 0, longest).alias("longest"), lines.alias("lines"))
+    length, start, period = F.col("longest.length"), -F.col("longest.before"), -F.col("longest.short")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join("lines", "\n"), F.when(F.size("runs") > 0, F.lit("\n")).otherwise("")).cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding's cluster and squared distance to its centroid, with the spread of its cluster and of all."""
+    assigned, centroids = cluster_vectors(_table(spark, source_dir, "embeddings"))
+    assigned = stored(assigned, "clusters")
+    spread = {r["cluster"]: r["spread"] for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("spread")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    rows = [(j, spread[j], sum(spread.values()), digests[j]) for j in spread]
+    of_cluster = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    # One row a cluster, 16 at most.
+    return assigned.join(F.broadcast(of_cluster), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def similar_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's 64-bit fingerprint, and its group of documents with fingerprints at most four bits apart."""
+    found = near_fingerprints(_table(spark, source_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
