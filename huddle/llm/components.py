@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from huddle.llm.storage import stored
@@ -118,6 +118,8 @@ def bucket_components(
 
 def with_ends(members: DataFrame) -> DataFrame:
     """``(bucket, id, size)`` of all buckets with two or more ids, and the bucket's ``low`` and ``high`` id with their sizes."""
-    low, high = [F.min("id").alias("low"), F.min_by("size", "id").alias("low_size")], [F.max("id").alias("high"), F.max_by("size", "id").alias("high_size")]
-    crowded = members.groupBy("bucket").agg(*low, *high).where("low < high")
-    return stored(members.join(crowded, "bucket"), "buckets")
+    bucket = Window.partitionBy("bucket")
+    low, high = F.min("id").over(bucket), F.max("id").over(bucket)
+    crowded = members.withColumns({"low": low, "high": high}).where("low < high")
+    sizes = {f"{end}_size": F.max(F.when(F.col("id") == F.col(end), F.col("size"))).over(bucket) for end in ("low", "high")}
+    return stored(crowded.withColumns(sizes), "buckets")

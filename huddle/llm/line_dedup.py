@@ -1,11 +1,18 @@
 """Remove lines that repeat across a corpus, also when they differ in a few words.
 
 Lines are normalised to their words (lower case, digits equal, no punctuation). Equal ones form a
-class that one row stands for. Two similar lines have runs of words in common: an edit changes at
-most two of a line's pairs of neighbouring words, so among one more pair than the allowed edits can
-change, taken from each line in the same fixed order, at least one is the same in both. Every
-class is keyed by these pairs, longest words first, as those are rarest. Lines that share a key are
+class that one row stands for. Classes that share a block of their SimHash are candidates. They are
 confirmed by their edit similarity over words and grouped; of each group the first occurrence stays.
+
+In a SimHash the features of a line, here its pairs of neighbouring words, vote on every bit. With
+equal votes a few changed words flip some bits of most blocks, so that blocks must be short to find
+copies, and then unrelated lines share them, too. Here each half of a block has votes of its own,
+each twice as heavy as all lighter ones together; long words tend to be heavier, as they are
+rarer. The heaviest pair decides its half alone, so blocks stay equal unless that pair changed.
+
+Lines of up to ``SHORT`` words have few pairs. They are keyed by the pairs themselves: an edit
+changes at most two, so among one more than the allowed edits can change, taken from each line in
+the same fixed order, at least one is the same in both lines.
 """
 
 from __future__ import annotations
@@ -19,6 +26,10 @@ from huddle.llm.components import bucket_components, with_ends
 from huddle.llm.storage import stored
 from huddle.llm.text import Texts, hash_spans, mix, spans, text_blocks, window_hashes
 
+#: Lines of up to so many words are keyed by pairs of words, longer ones by SimHash blocks.
+SHORT = 25
+BLOCKS = 12
+
 _NORMAL = np.zeros(256, np.uint8)
 for _b in range(256):
     _c = chr(_b)
@@ -52,8 +63,8 @@ def _exact_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return hash_spans(data, visible[np.searchsorted(visible, starts)], visible[np.searchsorted(visible, ends) - 1] + 1)
 
 
-def _run_keys(hashes: np.ndarray, lengths: np.ndarray, first: np.ndarray, width: int, percent: int, shortest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each line of ``shortest`` words or more, of which lines at least ``percent`` similar share one, and each line's first key.
+def _run_keys(hashes: np.ndarray, lengths: np.ndarray, first: np.ndarray, width: int, percent: int, shortest: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each line of ``shortest`` to ``longest`` words, of which lines at least ``percent`` similar share one, and each line's first key.
 
     ``first`` holds the lines' first words and the total. A key is a run of ``width`` words and how
     often the line has had it before.
@@ -72,10 +83,36 @@ def _run_keys(hashes: np.ndarray, lengths: np.ndarray, first: np.ndarray, width:
     starts = np.flatnonzero(new)
     before = np.arange(len(runs)) - np.repeat(starts, np.diff(np.append(starts, len(runs))))
     place = np.arange(len(runs)) - np.searchsorted(line, line)
-    kept = (place <= width * (100 - percent) * sizes[line] // 100) & (sizes[line] >= shortest)
+    kept = (place <= width * (100 - percent) * sizes[line] // 100) & (sizes[line] >= shortest) & (sizes[line] <= longest)
     return mix(runs[kept] + before[kept].astype(np.uint64)), np.searchsorted(line[kept], np.arange(len(sizes) + 1))
 
 
+def _block_keys(hashes: np.ndarray, lengths: np.ndarray, first: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The SimHash blocks of each line of ``shortest`` words or more (two at least), and each line's first block."""
+    sizes = np.diff(first)
+    chosen = sizes >= max(shortest, 2)
+    of_word = np.repeat(np.arange(len(sizes)), sizes)
+    pairs = window_hashes(hashes, 2)
+    at = np.flatnonzero((of_word[:-1] == of_word[1:]) & chosen[of_word[1:]]) if len(pairs) else np.zeros(0, np.int64)
+    first_key = np.concatenate([[0], np.cumsum(np.where(chosen, BLOCKS, 0))])
+    if not len(at):
+        return np.zeros(0, np.uint64), first_key
+    pairs, starts = pairs[at], np.searchsorted(of_word[at], np.flatnonzero(chosen))
+    # A smaller number is a heavier vote. Three more letters double the chance to be the heaviest.
+    lead = (np.minimum(lengths[at] + lengths[at + 1], 32) // 3).astype(np.uint64)
+    keys = np.zeros((len(starts), BLOCKS), np.uint64)
+    for i, factor in enumerate(np.random.default_rng(3).integers(1 << 62, 1 << 63, 2 * BLOCKS, dtype=np.uint64) | np.uint64(1)):
+        heaviest = np.minimum.reduceat(pairs * factor >> lead, starts)
+        keys[:, i // 2] = mix(keys[:, i // 2] * np.uint64(31) + heaviest + np.uint64(i))
+    return keys.reshape(-1), first_key
+
+
+def _joined(a: np.ndarray, first_a: np.ndarray, b: np.ndarray, first_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's items of ``a``, then those of ``b``."""
+    owner = np.concatenate([np.repeat(np.arange(len(f) - 1), np.diff(f)) for f in (first_a, first_b)])
+    return np.concatenate([a, b])[np.argsort(owner, kind="stable")], first_a + first_b
+
+
 def edit_distance(a: list, b: list) -> int:
     """Insertions, deletions and replacements between two sequences, by bit-parallel dynamic programming."""
     if not a:
@@ -96,7 +133,7 @@ def edit_distance(a: list, b: list) -> int:
     return distance
 
 
-def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, short: int, id_col: str, text_col: str) -> DataFrame:
     """``(id, lines)``: the numbers of the lines to remove from each document that has any."""
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     # Pairs of words are rarer than single ones, but where many edits are allowed no pair is sure to survive.
@@ -114,12 +151,15 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: s
                 own = np.repeat(first[worded] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                 kept, begin = hashes[own], np.concatenate([[0], np.cumsum(sizes)])
                 place = np.arange(len(kept)) - np.repeat(begin[:-1], sizes)
-                keys, first_key = _run_keys(kept, lengths[own], begin, width, percent, shortest)
+                keys, first_key = _run_keys(kept, lengths[own], begin, width, percent, shortest, short)
+                # Lines that are similar to a longer one than ``short`` have blocks, too.
+                blocks, first_block = _block_keys(kept, lengths[own], begin, max(shortest, short * percent // 100))
+                keys, first_key = _joined(keys, first_key, blocks, first_block)
                 total = np.concatenate([[0], np.cumsum(mix(kept + mix(place.astype(np.uint64))))]).astype(np.uint64)
                 same = total[begin[1:]] - total[begin[:-1]]
                 # Short lines may differ in a digit or sign only and still say different things.
-                short = sizes < shortest
-                same[short] = _exact_hashes(texts.data, starts[worded[short]], ends[worded[short]])
+                few = sizes < shortest
+                same[few] = _exact_hashes(texts.data, starts[worded[few]], ends[worded[few]])
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.take(pa.array(owner[worded] + texts.first_row)), pa.array(number[worded].astype(np.int32)), pa.array(sizes.astype(np.int32)),
@@ -175,19 +215,20 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: s
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_words: int = 5, percent: int = 80, short: int = SHORT, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``docs`` with repeated lines taken out of the text, and ``n_lines`` and ``n_removed`` per document.
 
     Of the lines that are equal or at least ``percent`` similar in their words, the first in the
-    order of id and place stays. Lines of fewer than ``min_words`` words must be written alike. In
+    order of id and place stays. All similar pairs of lines of up to ``short`` words are found, and
+    of longer ones nearly all. Lines of fewer than ``min_words`` words must be written alike. In
     scripts without spaces each character counts as a word. Lines without a word always stay. A text
     keeps its other lines as they are; one that loses all becomes empty. Null texts stay null and
     have no lines, and an empty table gives an empty result. Ids are expected to be unique; rows
     that share one lose the same lines. All columns of ``docs`` are kept, but for earlier ones
     named ``n_lines`` or ``n_removed``, which are replaced.
     """
-    drop = stored(find_repeated_lines(docs, min_words, percent, id_col, text_col), "repeated-lines").toDF("_repeated_id", "_repeated_lines")
+    drop = stored(find_repeated_lines(docs, min_words, percent, short, id_col, text_col), "repeated-lines").toDF("_repeated_id", "_repeated_lines")
     joined = docs.drop("n_lines", "n_removed").join(drop, F.col(id_col) == F.col("_repeated_id"), "left").drop("_repeated_id")
     lines = F.split(text := F.col(text_col).cast("string"), "\n", -1)
     left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_repeated_lines", i)), "\n")

@@ -243,10 +243,27 @@ def test_similar_lines_are_found_as_by_comparing_all_pairs(spark):
                 low, high = sorted((first[a], first[b]))
                 first = [low if f == high else f for f in first]
         docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
-        found = by_id(line_dedup.remove_repeated_lines(docs, percent=percent))
+        found = by_id(line_dedup.remove_repeated_lines(docs, percent=percent, short=1000))
         assert {i for i, r in found.items() if r["n_removed"]} == {i for i, f in enumerate(first) if f != i}
 
 
+def test_blocks_find_similar_long_lines(spark):
+    rng = random.Random(9)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(2000)]
+    originals = [rng.choices(vocabulary, k=rng.randint(15, 80)) for _ in range(500)]
+    copies = []
+    for words in originals:
+        copy = words[:]
+        for at in rng.sample(range(len(copy)), rng.randint(1, len(copy) // 5)):
+            copy[at] = rng.choice(vocabulary)
+        copies.append(copy)
+    assert all(100 * line_dedup.edit_distance(a, b) <= 20 * max(len(a), len(b)) for a, b in zip(originals, copies, strict=True))
+    docs = spark.createDataFrame(list(enumerate(" ".join(w) for w in originals + copies)), "doc_id long, text string")
+    found = by_id(line_dedup.remove_repeated_lines(docs))
+    assert not any(found[i]["n_removed"] for i in range(500))
+    assert sum(found[500 + i]["n_removed"] for i in range(500)) >= 475
+
+
 def test_pages_give_their_article_only(spark):
     article = ["Headline & more", "A first paragraph that says quite a lot about the matter at hand, in several words.", "Short.", "A last paragraph, long enough to be seen as text as well, and then some."]
     page = (
