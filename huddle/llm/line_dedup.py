@@ -10,25 +10,26 @@ copies, and then unrelated lines share them, too. Here each half of a block has
 each twice as heavy as all lighter ones together; long words tend to be heavier, as they are
 rarer. The heaviest pair decides its half alone, so blocks stay equal unless that pair changed.
 
-Lines of up to ``SHORT`` words have few pairs. They are keyed by the pairs themselves: an edit
-changes at most two, so among one more than the allowed edits can change, taken from each line in
-the same fixed order, at least one is the same in both lines.
+Lines so short that only one word may differ have too few pairs for that. They are candidates if
+they have the same words but for one.
 """
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huddle.llm.components import bucket_components, with_ends
+from huddle.llm.components import link_components
 from huddle.llm.storage import stored
 from huddle.llm.text import Texts, hash_spans, mix, spans, text_blocks, window_hashes
 
-#: Lines of up to so many words are keyed by pairs of words, longer ones by SimHash blocks.
-SHORT = 25
 BLOCKS = 12
+#: Lines with a common block are compared in one task; more than this are dealt into several, two parts at a time.
+PART = 8192
 
 _NORMAL = np.zeros(256, np.uint8)
 for _b in range(256):
@@ -63,47 +64,32 @@ def _exact_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return hash_spans(data, visible[np.searchsorted(visible, starts)], visible[np.searchsorted(visible, ends) - 1] + 1)
 
 
-def _run_keys(hashes: np.ndarray, lengths: np.ndarray, first: np.ndarray, width: int, percent: int, shortest: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each line of ``shortest`` to ``longest`` words, of which lines at least ``percent`` similar share one, and each line's first key.
-
-    ``first`` holds the lines' first words and the total. A key is a run of ``width`` words and how
-    often the line has had it before.
-    """
-    sizes = np.diff(first)
-    of_word = np.repeat(np.arange(len(sizes)), sizes)
-    runs = window_hashes(hashes, width)
-    at = np.flatnonzero(of_word[: len(runs)] == of_word[width - 1 :]) if len(runs) else np.zeros(0, np.int64)
-    total = np.concatenate([[0], np.cumsum(lengths)])
-    length = np.minimum(total[at + width] - total[at], 255).astype(np.uint64)
-    runs, line = (np.uint64(255) - length) << np.uint64(56) | runs[at] >> np.uint64(8), of_word[at]
-    order = np.lexsort((runs, line))
-    runs, line = runs[order], line[order]
-    new = np.ones(len(runs), bool)
-    new[1:] = (runs[1:] != runs[:-1]) | (line[1:] != line[:-1])
-    starts = np.flatnonzero(new)
-    before = np.arange(len(runs)) - np.repeat(starts, np.diff(np.append(starts, len(runs))))
-    place = np.arange(len(runs)) - np.searchsorted(line, line)
-    kept = (place <= width * (100 - percent) * sizes[line] // 100) & (sizes[line] >= shortest) & (sizes[line] <= longest)
-    return mix(runs[kept] + before[kept].astype(np.uint64)), np.searchsorted(line[kept], np.arange(len(sizes) + 1))
-
-
-def _block_keys(hashes: np.ndarray, lengths: np.ndarray, first: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
-    """The SimHash blocks of each line of ``shortest`` words or more (two at least), and each line's first block."""
+def _word_keys(hashes: np.ndarray, first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each chosen line, keys of its words and of its words but for each one, in any order; and each line's first key."""
     sizes = np.diff(first)
-    chosen = sizes >= max(shortest, 2)
-    of_word = np.repeat(np.arange(len(sizes)), sizes)
-    pairs = window_hashes(hashes, 2)
-    at = np.flatnonzero((of_word[:-1] == of_word[1:]) & chosen[of_word[1:]]) if len(pairs) else np.zeros(0, np.int64)
+    values = mix(hashes)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
+    sums = sums[first[1:]] - sums[first[:-1]]
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    own = chosen[line]
+    keys, owner = np.concatenate([sums[chosen], sums[line[own]] - values[own]]), np.concatenate([np.flatnonzero(chosen), line[own]])
+    return mix(keys)[np.argsort(owner, kind="stable")], np.concatenate([[0], np.cumsum(np.where(chosen, sizes + 1, 0))])
+
+
+def _block_keys(hashes: np.ndarray, lengths: np.ndarray, first: np.ndarray, chosen: np.ndarray, halves: int) -> tuple[np.ndarray, np.ndarray]:
+    """The SimHash blocks of each chosen line (of two words or more), and each line's first block."""
+    line = np.repeat(np.arange(len(chosen)), np.diff(first))
     first_key = np.concatenate([[0], np.cumsum(np.where(chosen, BLOCKS, 0))])
+    at = np.flatnonzero((line[:-1] == line[1:]) & chosen[line[1:]])
     if not len(at):
         return np.zeros(0, np.uint64), first_key
-    pairs, starts = pairs[at], np.searchsorted(of_word[at], np.flatnonzero(chosen))
+    pairs, starts = window_hashes(hashes, 2)[at], np.searchsorted(line[at], np.flatnonzero(chosen))
     # A smaller number is a heavier vote. Three more letters double the chance to be the heaviest.
     lead = (np.minimum(lengths[at] + lengths[at + 1], 32) // 3).astype(np.uint64)
     keys = np.zeros((len(starts), BLOCKS), np.uint64)
-    for i, factor in enumerate(np.random.default_rng(3).integers(1 << 62, 1 << 63, 2 * BLOCKS, dtype=np.uint64) | np.uint64(1)):
+    for i, factor in enumerate(np.random.default_rng(3).integers(1 << 62, 1 << 63, halves * BLOCKS, dtype=np.uint64) | np.uint64(1)):
         heaviest = np.minimum.reduceat(pairs * factor >> lead, starts)
-        keys[:, i // 2] = mix(keys[:, i // 2] * np.uint64(31) + heaviest + np.uint64(i))
+        keys[:, i // halves] = mix(keys[:, i // halves] * np.uint64(31) + heaviest + np.uint64(i))
     return keys.reshape(-1), first_key
 
 
@@ -133,12 +119,68 @@ def edit_distance(a: list, b: list) -> int:
     return distance
 
 
-def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, short: int, id_col: str, text_col: str) -> DataFrame:
+def _in_parts(keys: np.ndarray, ids: np.ndarray, part: int = PART) -> tuple[np.ndarray, np.ndarray]:
+    """``(bucket, id)`` of the keys (in order) with several ids: keys with the same ids give the same bucket.
+
+    A key with more than ``part`` ids gives a bucket for every two parts of them, so each two ids still meet.
+    """
+    start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    sizes = np.diff(np.append(start, len(keys)))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(ids.view(np.uint64)))])
+    bucket = mix(total[start + sizes] - total[start])
+    few = np.repeat((sizes > 1) & (sizes <= part), sizes)
+    buckets, members = [np.repeat(bucket, sizes)[few]], [ids[few]]
+    for k in np.flatnonzero(sizes > part):
+        parts = np.array_split(np.sort(ids[start[k] : start[k] + sizes[k]]), -(-2 * sizes[k] // part))
+        for (i, a), (j, b) in itertools.combinations(enumerate(parts), 2):
+            members.append(np.concatenate([a, b]))
+            buckets.append(np.full(len(members[-1]), mix(bucket[k : k + 1] + np.uint64(i << 32 | j))[0]))
+    return np.concatenate(buckets), np.concatenate(members)
+
+
+def link_similar(buckets: np.ndarray, flat: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between lines of the same bucket (in order) that join them as all pairs of similar ones would.
+
+    Line ``i`` has the words ``flat[first[i]:first[i + 1]]``. Lines already joined aren't compared.
+    """
+    sizes = np.diff(first)
+    # A bit for each word: bits that only one line has stand for words that only it has.
+    bits = np.bitwise_or.reduceat(np.uint64(1) << (flat % 64).astype(np.uint64), first[:-1])
+    end, at, label = np.searchsorted(buckets, buckets, "right"), np.arange(len(buckets)), np.arange(len(buckets))
+    links = []
+    for step in range(1, len(buckets)):
+        at = at[at + step < end[at]]
+        if not len(at):
+            break
+        to = at + step
+        allowed = (100 - percent) * np.maximum(sizes[at], sizes[to]) // 100
+        near = (label[at] != label[to]) & (np.abs(sizes[at] - sizes[to]) <= allowed)
+        near &= (np.bitwise_count(bits[at] & ~bits[to]) <= allowed) & (np.bitwise_count(bits[to] & ~bits[at]) <= allowed)
+        found = []
+        for a, b, most in zip(at[near].tolist(), to[near].tolist(), allowed[near].tolist(), strict=True):
+            x, y = flat[first[a] : first[a + 1]].tolist(), flat[first[b] : first[b + 1]].tolist()
+            if len(set(x).difference(y)) <= most and edit_distance(x, y) <= most:
+                found.append((a, b))
+        if found:
+            links += found
+            ends = np.array(found)
+            while (label[ends[:, 0]] != label[ends[:, 1]]).any():
+                # Every label moves to the smallest one it is linked with.
+                to_label = np.arange(len(label))
+                low, high = label[ends].min(1), label[ends].max(1)
+                np.minimum.at(to_label, high, low)
+                label = to_label[label]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return a, b
+
+
+def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """``(id, lines)``: the numbers of the lines to remove from each document that has any."""
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    # Pairs of words are rarer than single ones, but where many edits are allowed no pair is sure to survive.
     shortest = max(min_words, 1)
-    width = 2 if 2 * (100 - percent) * shortest // 100 <= shortest - 2 and percent > 50 else 1
+    # From so many words on, lines may differ in two.
+    two_edits = -(-200 // (100 - percent)) if percent < 100 else 1 << 30
+    halves = 2 if percent >= 75 else 1
 
     def describe(batches):
         for batch in batches:
@@ -151,31 +193,43 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, short: in
                 own = np.repeat(first[worded] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                 kept, begin = hashes[own], np.concatenate([[0], np.cumsum(sizes)])
                 place = np.arange(len(kept)) - np.repeat(begin[:-1], sizes)
-                keys, first_key = _run_keys(kept, lengths[own], begin, width, percent, shortest, short)
-                # Lines that are similar to a longer one than ``short`` have blocks, too.
-                blocks, first_block = _block_keys(kept, lengths[own], begin, max(shortest, short * percent // 100))
-                keys, first_key = _joined(keys, first_key, blocks, first_block)
+                few = sizes < shortest
+                by_words = _word_keys(kept, begin, ~few & (sizes < two_edits))
+                # A line of fewer words can be similar to one that may differ in two.
+                by_blocks = _block_keys(kept, lengths[own], begin, ~few & (sizes > 1) & (100 * sizes >= percent * two_edits), halves)
+                keys, first_key = _joined(*by_words, *by_blocks)
                 total = np.concatenate([[0], np.cumsum(mix(kept + mix(place.astype(np.uint64))))]).astype(np.uint64)
                 same = total[begin[1:]] - total[begin[:-1]]
                 # Short lines may differ in a digit or sign only and still say different things.
-                few = sizes < shortest
                 same[few] = _exact_hashes(texts.data, starts[worded[few]], ends[worded[few]])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        ids.take(pa.array(owner[worded] + texts.first_row)), pa.array(number[worded].astype(np.int32)), pa.array(sizes.astype(np.int32)),
+                        ids.take(pa.array(owner[worded] + texts.first_row)), pa.array(number[worded].astype(np.int32)),
                         pa.array(same.view(np.int64)), pa.ListArray.from_arrays(first_key.astype(np.int32), keys.view(np.int64)),
                     ],
-                    names=["id", "line", "size", "words", "keys"],
+                    names=["id", "line", "words", "keys"],
                 )
 
-    lines = stored(source.mapInArrow(describe, "id long, line int, size int, words long, keys array<long>"), "lines")
-    classes = lines.groupBy("words").agg(
-        F.min(F.struct("id", "line")).alias("at"), F.first("size").alias("size"), F.first("keys").alias("keys"), F.count(F.lit(1)).alias("n")
-    )
+    lines = stored(source.mapInArrow(describe, "id long, line int, words long, keys array<long>"), "lines")
+    classes = lines.groupBy("words").agg(F.min(F.struct("id", "line")).alias("at"), F.first("keys").alias("keys"), F.count(F.lit(1)).alias("n"))
     classes = stored(classes, "line-classes")
-    members = with_ends(classes.select(F.explode("keys").alias("bucket"), F.col("words").alias("id"), "size"))
-    wanted = classes.join(members.select(F.col("id").alias("words")).distinct(), "words", "left_semi")
-    wanted = stored(wanted.groupBy("at.id").agg(F.collect_list(F.struct("at.line", "words")).alias("wanted")), "wanted-lines")
+
+    def meet(batches):
+        keys, ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in itertools.chain(batches, [None]):
+            done = len(keys)
+            if batch is not None:
+                # The last key may go on in the next batch.
+                keys, ids = np.concatenate([keys, batch.column(0).to_numpy()]), np.concatenate([ids, batch.column(1).to_numpy()])
+                done = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+            buckets, members = _in_parts(keys[:done], ids[:done])
+            keys, ids = keys[done:], ids[done:]
+            yield pa.RecordBatch.from_arrays([pa.array(buckets.view(np.int64)), pa.array(members)], names=["bucket", "words"])
+
+    keyed = classes.select(F.explode("keys").alias("key"), "words").repartition("key").sortWithinPartitions("key")
+    members = stored(keyed.mapInArrow(meet, "bucket long, words long").distinct(), "line-buckets")
+    wanted = classes.join(members.select("words").distinct(), "words", "left_semi")
+    wanted = wanted.groupBy("at.id").agg(F.collect_list(F.struct("at.line", "words")).alias("wanted"))
 
     def read(batches):
         for batch in batches:
@@ -185,28 +239,29 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, short: in
                 at = {(o, n): i for i, (o, n) in enumerate(zip(owner.tolist(), number.tolist(), strict=True))}
                 found = [(w["words"], at[row, w["line"]]) for row in range(len(texts)) for w in picked[texts.first_row + row] if (row, w["line"]) in at]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([k for k, _ in found], pa.int64()), pa.array([hashes[first[i] : first[i + 1]].view(np.int64) for _, i in found], pa.list_(pa.int64()))],
-                    names=["id", "words"],
+                    [pa.array([k for k, _ in found], pa.int64()), pa.array([hashes[first[i] : first[i + 1]].astype("<u4").tobytes() for _, i in found], pa.binary())],
+                    names=["words", "hashes"],
                 )
 
-    texts = stored(source.join(wanted, "id").mapInArrow(read, "id long, words array<long>").dropDuplicates(["id"]), "line-words")
+    texts = stored(source.join(wanted, "id").mapInArrow(read, "words long, hashes binary").dropDuplicates(["words"]), "line-words")
 
     def compare(batches):
-        for batch in batches:
-            a, b, x, y = (c.to_pylist() for c in batch.columns)
-            same = [100 * edit_distance(p, q) <= (100 - percent) * max(len(p), len(q)) for p, q in zip(x, y, strict=True)]
-            yield pa.RecordBatch.from_pydict({"a": pa.array([v for v, s in zip(a, same, strict=True) if s], pa.int64()), "b": pa.array([v for v, s in zip(b, same, strict=True) if s], pa.int64())})
-
-    def possible(common: Column, size_a: Column, size_b: Column) -> Column:
-        """An edit distance is at least the longer line's words less those in common."""
-        return common * 100 >= F.greatest(size_a, size_b) * percent
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(texts.toDF("a", "words_a"), "a").join(texts.toDF("b", "words_b"), "b")
-        near = F.least(F.size("words_a"), F.size("words_b")) * 100 >= F.greatest(F.size("words_a"), F.size("words_b")) * percent
-        return both.where(near).select("a", "b", "words_a", "words_b").mapInArrow(compare, "a long, b long")
-
-    groups = bucket_components(members, texts.toDF("id", "values"), confirmed, possible).withColumnRenamed("node", "words")
+        held = None
+        for batch in itertools.chain(batches, [None]):
+            table = pa.Table.from_batches([x for x in (held, batch) if x is not None]).combine_chunks()
+            if not len(table):
+                continue
+            buckets = table["bucket"].to_numpy()
+            done = int(np.searchsorted(buckets, buckets[-1])) if batch is not None else len(table)
+            held = table.slice(done).to_batches()[0] if done < len(table) else None
+            words = table["hashes"].slice(0, done).to_pylist()
+            flat = np.frombuffer(b"".join(words), "<u4")
+            a, b = link_similar(buckets[:done], flat, np.concatenate([[0], np.cumsum([len(w) // 4 for w in words])]).astype(np.int64), percent) if done else ([], [])
+            ids = table["words"].to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(ids[a] if done else [], pa.int64()), pa.array(ids[b] if done else [], pa.int64())], names=["a", "b"])
+
+    together = members.join(texts, "words").select("bucket", "words", "hashes").repartition("bucket").sortWithinPartitions("bucket")
+    groups = link_components(together.mapInArrow(compare, "a long, b long")).toDF("words", "component")
     grouped = classes.join(groups, "words", "left").select("words", "at", "n", F.coalesce("component", "words").alias("group"))
     firsts = grouped.groupBy("group").agg(F.min("at").alias("first"), F.sum("n").alias("n")).where("n > 1")
     repeated = grouped.join(firsts.drop("n"), "group").select("words", "first")
@@ -215,20 +270,20 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, short: in
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_words: int = 5, percent: int = 80, short: int = SHORT, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``docs`` with repeated lines taken out of the text, and ``n_lines`` and ``n_removed`` per document.
 
     Of the lines that are equal or at least ``percent`` similar in their words, the first in the
-    order of id and place stays. All similar pairs of lines of up to ``short`` words are found, and
-    of longer ones nearly all. Lines of fewer than ``min_words`` words must be written alike. In
+    order of id and place stays. Nearly all
+    similar pairs of lines are found, and all of which only one word may differ. Lines of fewer than ``min_words`` words must be written alike. In
     scripts without spaces each character counts as a word. Lines without a word always stay. A text
     keeps its other lines as they are; one that loses all becomes empty. Null texts stay null and
     have no lines, and an empty table gives an empty result. Ids are expected to be unique; rows
     that share one lose the same lines. All columns of ``docs`` are kept, but for earlier ones
     named ``n_lines`` or ``n_removed``, which are replaced.
     """
-    drop = stored(find_repeated_lines(docs, min_words, percent, short, id_col, text_col), "repeated-lines").toDF("_repeated_id", "_repeated_lines")
+    drop = stored(find_repeated_lines(docs, min_words, percent, id_col, text_col), "repeated-lines").toDF("_repeated_id", "_repeated_lines")
     joined = docs.drop("n_lines", "n_removed").join(drop, F.col(id_col) == F.col("_repeated_id"), "left").drop("_repeated_id")
     lines = F.split(text := F.col(text_col).cast("string"), "\n", -1)
     left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_repeated_lines", i)), "\n")
