@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from huddle.llm.components import link_components
-from huddle.llm.storage import stored
+from huddle.llm.storage import freeing_shuffles, stored
 from huddle.llm.text import Texts, hash_spans, mix, spans, text_blocks, window_hashes
 
 BLOCKS = 12
@@ -283,7 +283,8 @@ def remove_repeated_lines(
     that share one lose the same lines. All columns of ``docs`` are kept, but for earlier ones
     named ``n_lines`` or ``n_removed``, which are replaced.
     """
-    drop = stored(find_repeated_lines(docs, min_words, percent, id_col, text_col), "repeated-lines").toDF("_repeated_id", "_repeated_lines")
+    with freeing_shuffles(docs.sparkSession):
+        drop = stored(find_repeated_lines(docs, min_words, percent, id_col, text_col), "repeated-lines").toDF("_repeated_id", "_repeated_lines")
     joined = docs.drop("n_lines", "n_removed").join(drop, F.col(id_col) == F.col("_repeated_id"), "left").drop("_repeated_id")
     lines = F.split(text := F.col(text_col).cast("string"), "\n", -1)
     left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_repeated_lines", i)), "\n")
