@@ -20,6 +20,7 @@ from huddle.plans import links as L
 from huddle.plans import matchups as MU
 from huddle.plans import models as M
 from huddle.plans import play_summaries as P
+from huddle.plans import releases as RL
 from huddle.plans import reports as R
 from huddle.plans import tables as T
 from huddle.plans import tracking_stats as K
@@ -29,11 +30,11 @@ from huddle.plans.checks import check_non_empty as _check_non_empty
 from huddle.plans.checks import enforce
 from huddle.plans.checks import quality_report as _quality_report
 from huddle.plans.lake_questions import lake_questions as _lake_questions
-from huddle.session import job_folder
+from huddle.session import job_folder, run_folder
 from huddle.sources import loaders as LD
 from huddle.sources import schemas
 from huddle.sources.readers import lake_scan, read_feed, read_sources
-from huddle.sources.writers import partitioned_write
+from huddle.sources.writers import partitioned_write, write_feed_files
 from huddle.streaming import tracking as ST
 
 
@@ -499,7 +500,27 @@ def load_player_bio(spark, source_dir):
 
 
 def build_lake(spark, source_dir):
-    return LK.build_lake(_src(spark, source_dir), job_folder(spark, "lake", source_dir))
+    return RL.build_release(_src(spark, source_dir), job_folder(spark, "lake", source_dir))
+
+
+def build_lake_from_files(spark, source_dir):
+    """Write the feeds as CSV and JSON files, release the lake built from these alone, and size up its partitions."""
+    files = write_feed_files(_src(spark, source_dir), run_folder(spark, "feed_files"))
+    root = job_folder(spark, "lake_from_files", source_dir)
+    RL.build_release(files, root)
+    return RL.partition_sizes(RL.released_tables(spark, root))
+
+
+def daily_lake_runs(spark, source_dir):
+    """Release the lake once per game day, starting from none."""
+    return RL.daily_releases(_src(spark, source_dir), run_folder(spark, "daily_lake"))
+
+
+def lake_sql(spark, source_dir):
+    """Release the lake, then ask it how quarterbacks fare against pass rushers."""
+    root = job_folder(spark, "lake", source_dir)
+    RL.build_release(_src(spark, source_dir), root)
+    return RL.lake_sql(spark, root)
 
 
 def lake_questions(spark, source_dir):
@@ -525,7 +546,7 @@ def roster_write(spark, source_dir):
 def lake_partition_read(spark, source_dir):
     """Publish lb_stats as the lake lays it out, then read back its first (team, game) partition."""
     s = _src(spark, source_dir)
-    root = job_folder(spark, "lake", source_dir)
+    root = job_folder(spark, "partition_lake", source_dir)
     LK.publish({"lb_stats": T.lb_stats(_pp(s), s.plays)}, root)
     first = lake_scan(spark, LK.table_path(root, "lb_stats"), schemas.DEFENSE_STATS).agg(
         F.min(F.struct("team", "game_id")).alias("k")

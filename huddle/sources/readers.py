@@ -8,52 +8,77 @@ quotes and multi-line documents intact.
 
 from __future__ import annotations
 
-from functools import cached_property
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from huddle.sources import schemas
 
-#: CSV options for the feeds: a header line, RFC-4180 quoting (a doubled quote inside a
-#: quoted field is one quote), and each file's header checked against the declared schema.
+#: CSV options for the feeds: a header line and RFC-4180 quoting (a doubled quote inside a
+#: quoted field is one quote).
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "false",
     "enforceSchema": "false",
     "mode": "PERMISSIVE",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX",
 }
-
 #: Timestamp layout for writing CSV feeds: microseconds and an explicit offset.
 CSV_WRITE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None, null_value: str | None = None) -> DataFrame:
-    """Read a headed CSV file or folder.
+def _files_with_line_breaks(spark: SparkSession, path: str) -> set[str]:
+    """The files in which some field goes on in the next line: a line of theirs has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    lines = spark.read.option("lineSep", "\n").text(path)
+    files = lines.groupBy(F.input_file_name().alias("file")).agg(F.max(quotes % 2).alias("open"))
+    return {unquote(r["file"]) for r in files.where("open = 1").collect()}
+
+
+def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None, null_value: str | None = None, line_breaks: bool | None = None) -> DataFrame:
+    """Read headed CSV files (a file, a folder or a glob) as one table, matching columns by header name.
+
+    Files may have their columns in different orders, and columns that ``schema`` doesn't name are
+    left out; a file that lacks one it names is an error. Values that do not parse become null.
+    Without a schema every column is a string, and a file's missing columns are null.
+    ``null_value`` names a text such as ``NA`` to read as null.
 
-    Without a schema every column is a string (no inference pass). With one, values that
-    do not parse become null. ``null_value`` names a text such as ``NA`` to read as null.
+    Files of one column order are one scan. Where fields hold line breaks, records can't be told
+    from lines, so each such file is read by one task; all others are split. ``line_breaks`` tells
+    whether there are any; by default a first pass over the lines finds out.
     """
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
     reader = spark.read.options(**CSV_OPTIONS)
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda f: tuple(spark.read.options(**CSV_OPTIONS).csv(f).columns), files))
+    broken = _files_with_line_breaks(spark, path) if line_breaks is None else set(files if line_breaks else ())
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    scans: dict[tuple, list[str]] = {}
+    for file, header in zip(files, headers, strict=True):
+        if header:
+            scans.setdefault((header, file in broken), []).append(file)
+    tables = []
+    for (header, multi_line), same in scans.items():
+        types = {f.name: f.dataType for f in schema or []}
+        if missing := types.keys() - set(header):
+            raise ValueError(f"the header of {same[0]} lacks {', '.join(sorted(missing))}")
+        own = StructType([StructField(name, types.get(name, StringType())) for name in header])
+        table = reader.option("multiLine", multi_line).schema(own).csv(same)
+        tables.append(table.select(*schema.fieldNames()) if schema else table)
+    if not tables:
+        return spark.createDataFrame([], schema or StructType())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
 def csv_glob_scan(spark: SparkSession, pattern: str, schema: StructType | None = None) -> DataFrame:
-    """Read every file matching a glob (for example one tracking file per week) as one table.
-
-    Duplicates across files are kept. Each file's header is checked against the declared
-    schema, so a file whose columns are renamed or reordered fails the read instead of
-    silently shifting values into the wrong columns.
-    """
+    """Read every file matching a glob (for example one tracking file per week) as one table; repeated rows are kept."""
     return csv_scan(spark, pattern, schema)
 
 

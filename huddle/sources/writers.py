@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from huddle.sources.readers import lake_scan
+from huddle.sources.readers import CSV_WRITE_TIMESTAMP_FORMAT, Sources, lake_scan
 
 
 def partitioned_write(
@@ -49,3 +49,30 @@ def partition_inventory(spark: SparkSession, path: str, schema: StructType, by:
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("_file").alias("files"),
     )
+
+
+def write_csv(df: DataFrame, path: str, by: list[str] | None = None) -> None:
+    """Write headed CSV that ``csv_scan`` reads back unchanged: one file, or one per value of the columns ``by``."""
+    out = df.repartition(*by) if by else df.coalesce(1)
+    options = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    writer = out.write.mode("overwrite").options(**options).option("timestampFormat", CSV_WRITE_TIMESTAMP_FORMAT)
+    (writer.partitionBy(*by) if by else writer).csv(path)
+
+
+def write_feed_files(sources: Sources, folder: str) -> Sources:
+    """Write the feeds as their providers deliver them, and return them as sources that read those files.
+
+    Games, plays and players are one CSV file each, tracking is one CSV file per week of its games,
+    and the biographies are one JSON document that spans lines. Tracking of unknown games is left out.
+    """
+    paths = {name: f"{folder}/{name}" for name in ("games", "plays", "players", "player_bio")}
+    for name in ("games", "plays", "players"):
+        write_csv(getattr(sources, name), paths[name])
+    weeks = sources.games.select("gameId", "week").where("week is not null").dropDuplicates(["gameId"])
+    write_csv(sources.tracking.join(weeks, "gameId"), f"{folder}/tracking", ["week"])
+    # One document is one value; the biographies are a fixed list of people.
+    document = sources.player_bio.agg(F.to_json(F.collect_list(F.struct("*")), {"pretty": "true"}).alias("value"))
+    document.write.mode("overwrite").text(paths["player_bio"])
+    paths["tracking"] = f"{folder}/tracking/week=*"
+    formats = dict.fromkeys(("games", "plays", "players", "tracking"), "csv") | {"player_bio": "json"}
+    return Sources(sources.spark, paths=paths, fmt=formats)

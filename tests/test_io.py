@@ -18,8 +18,8 @@ from huddle.plans import lake as LK
 from huddle.plans import tables as T
 from huddle.sources import loaders as LD
 from huddle.sources import schemas
-from huddle.sources.readers import CSV_WRITE_TIMESTAMP_FORMAT, csv_glob_scan, lake_scan, read_feed, read_sources
-from huddle.sources.writers import partition_inventory, partitioned_write
+from huddle.sources.readers import CSV_WRITE_TIMESTAMP_FORMAT, csv_glob_scan, csv_scan, lake_scan, read_feed, read_sources
+from huddle.sources.writers import partition_inventory, partitioned_write, write_csv
 
 
 def test_weekly_csv_files_read_as_one_table(spark, odd_dir, scratch):
@@ -33,11 +33,23 @@ def test_weekly_csv_files_read_as_one_table(spark, odd_dir, scratch):
     back = csv_glob_scan(spark, f"{scratch}/week*", schemas.TRACKING)
     expected = s.tracking.join(games.select("gameId"), "gameId", "left_semi").select(*schemas.TRACKING.fieldNames())
     assert rows_of(back) == rows_of(expected)
-    # A file with reordered columns is refused rather than read into the wrong columns.
-    weekly.limit(5).select(*schemas.TRACKING.fieldNames()[::-1]).coalesce(1).write.option("header", True).csv(
-        f"{scratch}/week99")
-    with pytest.raises(Exception, match="header"):
-        csv_glob_scan(spark, f"{scratch}/week99", schemas.TRACKING).collect()
+    # A file with its columns in another order is read by their names; one that lacks a column is refused.
+    late = weekly.limit(5).select(*schemas.TRACKING.fieldNames()).cache()
+    late.select(*late.columns[::-1]).coalesce(1).write.option("header", True).option("timestampFormat", CSV_WRITE_TIMESTAMP_FORMAT).csv(f"{scratch}/week99")
+    assert rows_of(csv_glob_scan(spark, f"{scratch}/week*", schemas.TRACKING)) == rows_of(expected.unionAll(late))
+    late.withColumnRenamed("playId", "play").write.option("header", True).csv(f"{scratch}/week100")
+    with pytest.raises(ValueError, match="header .* lacks playId"):
+        csv_glob_scan(spark, f"{scratch}/week*", schemas.TRACKING)
+
+
+def test_text_with_line_breaks_quotes_and_accents_survives_csv(spark, scratch):
+    rows = [(1, 'He said "go",\nthen left\r\n'), (2, "Zoë – naïve, 日本"), (3, None), (4, ' "" \n\n,'), (2**60, "plain")]
+    df = spark.createDataFrame(rows, "id long, note string")
+    write_csv(df, f"{scratch}/one")
+    write_csv(df.where("id > 4").select("note", "id"), f"{scratch}/two")
+    for schema in (df.schema, None):
+        back = csv_scan(spark, f"{scratch}/*", schema)
+        assert rows_of(back) == rows_of(df.unionAll(df.where("id > 4")).select(*[F.col(f.name).cast(f.dataType) for f in back.schema]))
 
 
 def test_play_descriptions_with_commas_and_quotes_survive_csv(spark, odd_dir, scratch):
