@@ -53,19 +53,25 @@ def resolve_team(side, home, visitor) -> Column:
     return F.when(_col(side) == "home", _col(home)).otherwise(_col(visitor))
 
 
+def _stripped(c) -> Column:
+    """Text without the white space around it, tabs and line breaks included."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def height_feet(c) -> Column:
     """Height as feet with one decimal, from ``6-2`` (read as 6.2) or inches (``74`` -> 74/12).
 
     ``-`` becomes ``.``; a number below 10 is taken as given, otherwise as inches. The
     result is rounded to one decimal with halves to even (``75`` -> 6.2, ``69`` -> 5.8).
     """
-    n = F.replace(F.trim(_col(c)), F.lit("-"), F.lit(".")).try_cast("double")
+    text = _stripped(c)
+    n = F.when(text.rlike("^[0-9]+([-.][0-9]+)?$"), F.replace(text, F.lit("-"), F.lit(".")).try_cast("double"))
     return F.bround(F.when(n < 10, n).otherwise(n / 12), 1)
 
 
 def height_inches(c) -> Column:
     """Exact height in inches: ``12 * feet + inches`` for ``f-i``, else the whole number."""
-    text = F.trim(_col(c))
+    text = _stripped(c)
     parts = F.split(text, "-")
     feet_inches = F.get(parts, 0).try_cast("int") * 12 + F.get(parts, 1).try_cast("int")
     return F.when(text.rlike("^[0-9]+-[0-9]+$"), feet_inches).otherwise(text.try_cast("int"))

@@ -582,7 +582,7 @@ def roster_upsert(spark, source_dir):
 
 
 def stream_tracking_ingest(spark, source_dir):
-    out = job_folder(spark, "stream_ingest", source_dir)
+    out = ST.feed_run(spark, job_folder(spark, "stream_ingest", source_dir), f"{source_dir}/tracking.parquet")
     stream = ST.feed_stream(spark, f"{source_dir}/tracking.parquet")
     ST.ingest_tracking(stream, f"{out}/tracking", f"{out}/quarantine", f"{out}/_checkpoint")
     return ST.read_ingested(spark, f"{out}/tracking")
@@ -590,14 +590,14 @@ def stream_tracking_ingest(spark, source_dir):
 
 def stream_player_plays(spark, source_dir):
     s = _src(spark, source_dir)
-    out = job_folder(spark, "stream_player_plays", source_dir)
+    out = ST.feed_run(spark, job_folder(spark, "stream_player_plays", source_dir), f"{source_dir}/tracking.parquet")
     stream = ST.feed_stream(spark, f"{source_dir}/tracking.parquet")
     ST.stream_player_plays(stream, s.games, f"{out}/versions", f"{out}/_checkpoint")
     return ST.read_player_plays(spark, f"{out}/versions")
 
 
 def stream_play_summary(spark, source_dir):
-    out = job_folder(spark, "stream_play_summary", source_dir)
+    out = ST.feed_run(spark, job_folder(spark, "stream_play_summary", source_dir), f"{source_dir}/tracking.parquet")
     stream = ST.feed_stream(spark, f"{source_dir}/tracking.parquet")
     ST.stream_play_summary(stream, f"{out}/versions", f"{out}/_checkpoint")
     return ST.read_play_summary(spark, f"{out}/versions")

@@ -18,10 +18,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from huddle.plans import tables as T
 from huddle.sources import schemas
 from huddle.sources.loaders import split_valid, tracking_rules
+from huddle.sources.readers import lake_scan
 
 #: Events that end a pass play, for the live summary.
 OUTCOME_EVENTS = ["pass_outcome_caught", "pass_outcome_incomplete", "pass_outcome_interception", "qb_sack", "run"]
@@ -56,6 +58,28 @@ def feed_stream(spark: SparkSession, path: str) -> DataFrame:
     return tracking_stream(spark, path)
 
 
+FEED_FILES = "path string, length long, modificationTime timestamp, run long"
+
+
+def feed_run(spark: SparkSession, folder: str, path: str) -> str:
+    """The folder in which a job on the feed at ``path`` keeps its progress and output, under ``folder``.
+
+    It stays the same while files are only added, so the job goes on where it stopped. If a file it
+    has seen is gone or was rewritten, what came of it can't be taken back: the job gets a new folder
+    and starts over with the files that are there now.
+    """
+    now = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    seen = lake_scan(spark, f"{folder}/feed_files", StructType.fromDDL(FEED_FILES))
+    run = seen.agg(F.max("run")).first()[0] or 0
+    latest = seen.where(F.col("run") == run)
+    if not latest.join(now, now.columns, "left_anti").isEmpty():
+        run, latest = run + 1, latest.limit(0)
+    added = now.join(latest.select(now.columns), now.columns, "left_anti").withColumn("run", F.lit(run).cast("long"))
+    # Written before the stream starts: a file noted but not yet processed does no harm.
+    added.coalesce(1).write.mode("append").parquet(f"{folder}/feed_files")
+    return f"{folder}/run_{run}"
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:

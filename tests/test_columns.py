@@ -20,6 +20,12 @@ def test_height_feet_and_inches(spark):
     assert _eval(spark, raw, C.height_inches) == [74, 74, 78, 78, 71, 71, 82, 75, 69, 73, None, None]
 
 
+def test_unreadable_heights_are_null(spark):
+    raw = ["\t6-2\n", "NaN", "Infinity", "6.2d", "-6", "6-", "1e1", ""]
+    assert _eval(spark, raw, C.height_feet) == [6.2] + [None] * 7
+    assert _eval(spark, raw, C.height_inches)[:4] == [74, None, None, None]
+
+
 def test_id_parts(spark):
     raw = ["samlee/101", "a/b/c", "samlee", None, "x//y", "slug/12.5", "odd/ 7"]
     assert _eval(spark, raw, C.id_token) == ["101", "b", None, None, "", "12.5", " 7"]

@@ -9,6 +9,7 @@ import shutil
 from helpers import rows_of
 from pyspark.sql import functions as F
 
+from huddle import jobs
 from huddle.plans import tables as T
 from huddle.sources import loaders as LD
 from huddle.sources.readers import read_sources
@@ -64,6 +65,20 @@ def test_stream_player_plays_and_summary_equal_batch(spark, odd_dir, scratch):
     assert rows_of(ST.read_play_summary(spark, f"{scratch}/ps")) == rows_of(ST.play_summary(s.tracking))
 
 
+def test_stream_jobs_equal_batch_results_after_the_feed_is_rewritten(spark, odd_dir, scratch):
+    for name in ("games", "plays", "players", "player_bio"):
+        shutil.copyfile(f"{odd_dir}/{name}.parquet", f"{scratch}/{name}.parquet")
+    tracking = read_sources(spark, odd_dir).tracking
+    game = tracking.agg(F.min("gameId")).first()[0]
+    for rows in (tracking, tracking, tracking.where(F.col("gameId") > game)):
+        rows.repartition(2).write.mode("overwrite").parquet(f"{scratch}/tracking.parquet")
+        s = read_sources(spark, scratch)
+        assert rows_of(jobs.stream_play_summary(spark, scratch)) == rows_of(ST.play_summary(s.tracking))
+        assert rows_of(jobs.stream_player_plays(spark, scratch)) == rows_of(T.player_plays(s.tracking, s.games))
+        assert rows_of(jobs.stream_tracking_ingest(spark, scratch)) == rows_of(LD.validate_tracking(s.tracking)[0])
+    assert rows_of(jobs.stream_play_summary(spark, scratch)) == rows_of(ST.play_summary(s.tracking))
+
+
 def test_a_feed_is_read_whole_as_one_file_and_as_a_folder(spark, small_dir, scratch):
     s = read_sources(spark, small_dir)
     s.tracking.repartition(3).write.parquet(f"{scratch}/tracking.parquet")
