@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from huddle.llm.text import text_blocks
 from huddle.llm.tokens import encoder
 
-#: Symbols are stored in 16 bits.
+#: Symbols are stored in 16 bits, or in 32 if the tokenizer's own ids don't fit.
 MAX_SYMBOLS = 1 << 16
 MAX_ROUNDS = 4
 _TABLE_BITS = 20
@@ -28,6 +28,10 @@ FILE_SCHEMA = (
 )
 
 
+def _symbol_type(first_symbol: int) -> str:
+    return "<u2" if first_symbol <= MAX_SYMBOLS else "<u4"
+
+
 def _without_overlap(at: np.ndarray) -> np.ndarray:
     """From positions of pairs, the ones replaced when reading from the left."""
     new_run = np.ones(len(at), bool)
@@ -40,8 +44,9 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
     """``(symbols, rules)``: rule ``i`` is the pair that symbol ``first_symbol + i`` stands for."""
     ids = ids.astype(np.int64)
     rules = np.zeros((0, 2), np.int64)
+    most = MAX_SYMBOLS if first_symbol <= MAX_SYMBOLS else first_symbol + MAX_SYMBOLS
     for _ in range(MAX_ROUNDS):
-        free = MAX_SYMBOLS - first_symbol - len(rules)
+        free = most - first_symbol - len(rules)
         if free <= 0 or len(ids) < 2:
             break
         slot = ids[:-1] * 40503
@@ -71,7 +76,7 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
         keep[at + 1] = False
         ids = ids[keep]
         rules = np.concatenate([rules, pairs])
-    return ids.astype("<u2"), rules
+    return ids.astype(_symbol_type(first_symbol)), rules
 
 
 def expansions(rules: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +109,7 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_symbol: int) -> np.ndar
 def decode_span(file: dict, start: int, stop: int) -> np.ndarray:
     """Tokens ``start`` to ``stop`` of one file (a row of the table), expanding only what covers them."""
     rules = np.frombuffer(file["rules"], "<i4").reshape(-1, 2)
-    symbols = np.frombuffer(file["symbols"], "<u2")
+    symbols = np.frombuffer(file["symbols"], _symbol_type(file["first_symbol"]))
     lengths = np.concatenate([np.ones(file["first_symbol"], np.int64), np.frombuffer(file["lengths"], "<i4")])
     ends = np.cumsum(lengths[symbols])
     a, b = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop) + 1
@@ -169,7 +174,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
         for batch in batches:
             for file in batch.to_pylist():
                 rules = np.frombuffer(file["rules"], "<i4").reshape(-1, 2)
-                ids = expand(np.frombuffer(file["symbols"], "<u2"), rules, file["first_symbol"])
+                ids = expand(np.frombuffer(file["symbols"], _symbol_type(file["first_symbol"])), rules, file["first_symbol"])
                 names, counts = np.frombuffer(file["doc_ids"], "<i8"), np.frombuffer(file["doc_tokens"], "<i8")
                 ends = np.concatenate([[0], np.cumsum(counts)])
                 for i in range(0, len(names), 1000):

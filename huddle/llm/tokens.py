@@ -9,6 +9,7 @@ and the ids of a text are gathered from the kept ones. The result equals encodin
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 
@@ -43,9 +44,11 @@ def _has_wide_space(data: np.ndarray) -> np.ndarray:
     return at[wide]
 
 
-def segment_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def segment_starts(data: np.ndarray, bounds: np.ndarray, special: list[int] = ()) -> np.ndarray:
     """Where segments begin: every text's start, and places that no part can span.
 
+    Texts with one of the positions ``special`` are one segment each.
+
     The last character of white space begins a part; if it is a line feed, it is one alone.
     Punctuation after a letter or digit begins a part, too.
     """
@@ -55,7 +58,7 @@ def segment_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         cut[bounds[1:-1] - 1] = False
         cut[1:-1] |= (data[:-1] == 10) & ~space[1:]
         cut[1:-1] |= _ALNUM[data[:-1]] & _MARK[data[1:]]
-    wide = _has_wide_space(data)
+    wide = np.concatenate([_has_wide_space(data), np.array(special, np.int64)])
     for i in np.unique(np.searchsorted(bounds, wide, "right") - 1):
         cut[bounds[i] : bounds[i + 1]] = False
     cut[bounds] = True
@@ -71,7 +74,8 @@ class SegmentEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+        #: Tokens such as an end-of-text mark, which are found in a text before it is split.
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._clear()
 
     def _clear(self) -> None:
@@ -88,7 +92,7 @@ class SegmentEncoder:
         def encode(texts: list[str]) -> list:
             return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
-        plain = np.array([s.removeprefix(" ").split() == [s.removeprefix(" ")] for s in segments])
+        plain = np.array([s.removeprefix(" ").split() == [s.removeprefix(" ")] and not any(t in s for t in self._added) for s in segments])
         joined = [s for s, p in zip(segments, plain, strict=True) if p]
         (feed,) = encode(["\n"])[0].ids
         runs = [np.array(x.ids + [feed], np.uint32) for x in encode(["\n".join(joined[i : i + 2000]) for i in range(0, len(joined), 2000)])]
@@ -117,14 +121,16 @@ class SegmentEncoder:
     def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order, ``end_id`` after each, and each text's first id (plus the total)."""
         data, bounds = texts.data, texts.bounds
-        starts = segment_starts(data, bounds)
+        raw = data.tobytes()
+        special = [m.start() for t in self._added for m in re.finditer(re.escape(t.encode()), raw)]
+        starts = segment_starts(data, bounds, special)
         ends = np.append(starts[1:], len(data))
         hashes, first_seen, inverse = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
         if len(self._hashes) > MAX_KEPT_SEGMENTS:
             self._clear()
         new = np.flatnonzero(self._hashes[np.searchsorted(self._hashes, hashes)] != hashes)
         if len(new):
-            raw, at = data.tobytes(), first_seen[new]
+            at = first_seen[new]
             cut = zip(starts[at].tolist(), ends[at].tolist(), strict=True)
             self._learn(hashes[new], [raw[a:b].decode("utf-8", "replace") for a, b in cut])
         place = np.searchsorted(self._hashes, hashes)

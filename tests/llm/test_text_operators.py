@@ -36,7 +36,7 @@ def made_up_texts(seed=1, n=60):
         else:
             words = rng.choices(vocabulary, k=rng.randint(5, 200))
         texts.append(" ".join(words))
-    return [*texts, texts[1], texts[1].upper(), None, "", " \n\t ", "One", "one two", " ".join(vocabulary * 20), "a\x0bb\x0cc\r\nd", "naïve — “quoted” 日本語"]
+    return [*texts, texts[1], texts[1].upper(), None, "", " \n\t ", "One", "one two", " ".join(vocabulary * 20), "a\x0bb\x0cc\r\nd", "one <|endoftext|>two  <|endoftext|>\n three", "<|endoftext|>", "naïve — “quoted” 日本語"]
 
 
 @pytest.fixture(scope="module")
@@ -202,6 +202,16 @@ def test_token_files_round_trip_and_random_access(spark, docs, texts, nothing, t
     assert spark.read.schema(files.schema).parquet(f"{scratch}/none").count() == 0
 
 
+def test_large_token_ids_survive_compression():
+    rng = np.random.default_rng(3)
+    for first_symbol in (50_257, 65_536, 200_000):
+        ids = rng.choice(np.append(rng.integers(0, first_symbol, 5), first_symbol - 1), 5000)
+        symbols, rules = token_files.compress(ids, first_symbol)
+        assert np.array_equal(token_files.expand(symbols, rules, first_symbol), ids)
+        # With 65,536 ids, 16 bits leave no symbol for a pair.
+        assert len(symbols) == 5000 if first_symbol == 65_536 else len(symbols) < 4000
+
+
 def test_repeated_lines_leave_one_occurrence(spark, nothing):
     long = "the committee published its second annual report about river pollution in northern regions on"
     rows = [(1, f"{long} monday\nshort\nshort"), (2, f"{long.upper()}, Monday!\nshort"), (3, None), (4, ""), (5, "something else was written in this one line")]
