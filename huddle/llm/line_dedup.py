@@ -27,7 +27,7 @@ from huddle.llm.components import link_components
 from huddle.llm.storage import freeing_shuffles, stored
 from huddle.llm.text import Texts, hash_spans, mix, spans, text_blocks, window_hashes
 
-BLOCKS = 12
+BLOCKS = 10
 #: Lines with a common block are compared in one task; more than this are dealt into several, two parts at a time.
 PART = 8192
 
@@ -158,7 +158,11 @@ def link_similar(buckets: np.ndarray, flat: np.ndarray, first: np.ndarray, perce
         near &= (np.bitwise_count(bits[at] & ~bits[to]) <= allowed) & (np.bitwise_count(bits[to] & ~bits[at]) <= allowed)
         found = []
         for a, b, most in zip(at[near].tolist(), to[near].tolist(), allowed[near].tolist(), strict=True):
-            x, y = flat[first[a] : first[a + 1]].tolist(), flat[first[b] : first[b + 1]].tolist()
+            x, y = flat[first[a] : first[a + 1]], flat[first[b] : first[b + 1]]
+            if len(x) == len(y) and np.count_nonzero(x != y) <= most:
+                found.append((a, b))
+                continue
+            x, y = x.tolist(), y.tolist()
             if len(set(x).difference(y)) <= most and edit_distance(x, y) <= most:
                 found.append((a, b))
         if found:
@@ -198,6 +202,7 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: s
                 # A line of fewer words can be similar to one that may differ in two.
                 by_blocks = _block_keys(kept, lengths[own], begin, ~few & (sizes > 1) & (100 * sizes >= percent * two_edits), halves)
                 keys, first_key = _joined(*by_words, *by_blocks)
+                marks, cuts = (hashes[own] >> np.uint64(48)).astype("<u2").tobytes(), (2 * begin).tolist()
                 total = np.concatenate([[0], np.cumsum(mix(kept + mix(place.astype(np.uint64))))]).astype(np.uint64)
                 same = total[begin[1:]] - total[begin[:-1]]
                 # Short lines may differ in a digit or sign only and still say different things.
@@ -205,13 +210,17 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: s
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.take(pa.array(owner[worded] + texts.first_row)), pa.array(number[worded].astype(np.int32)),
-                        pa.array(same.view(np.int64)), pa.ListArray.from_arrays(first_key.astype(np.int32), keys.view(np.int64)),
+                        pa.array(same.view(np.int64)), pa.ListArray.from_arrays(first_key.astype(np.int32), (keys >> np.uint64(16)).view(np.int64)),
+                        pa.array([marks[a:b] for a, b in itertools.pairwise(cuts)], pa.binary()),
                     ],
-                    names=["id", "line", "words", "keys"],
+                    names=["id", "line", "words", "keys", "marks"],
                 )
 
-    lines = stored(source.mapInArrow(describe, "id long, line int, words long, keys array<long>"), "lines")
-    classes = lines.groupBy("words").agg(F.min(F.struct("id", "line")).alias("at"), F.first("keys").alias("keys"), F.count(F.lit(1)).alias("n"))
+    # A word's mark is 16 bits of its hash, enough to tell the words of two lines apart.
+    lines = stored(source.mapInArrow(describe, "id long, line int, words long, keys array<long>, marks binary"), "lines")
+    classes = lines.groupBy("words").agg(
+        F.min(F.struct("id", "line")).alias("at"), F.first("keys").alias("keys"), F.first("marks").alias("marks"), F.count(F.lit(1)).alias("n")
+    )
     classes = stored(classes, "line-classes")
 
     def meet(batches):
@@ -228,22 +237,6 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: s
 
     keyed = classes.select(F.explode("keys").alias("key"), "words").repartition("key").sortWithinPartitions("key")
     members = stored(keyed.mapInArrow(meet, "bucket long, words long").distinct(), "line-buckets")
-    wanted = classes.join(members.select("words").distinct(), "words", "left_semi")
-    wanted = wanted.groupBy("at.id").agg(F.collect_list(F.struct("at.line", "words")).alias("wanted"))
-
-    def read(batches):
-        for batch in batches:
-            picked = batch.column(2).to_pylist()
-            for texts in text_blocks(batch.column(1)):
-                owner, number, _, _, first, hashes, _ = _lines(texts)
-                at = {(o, n): i for i, (o, n) in enumerate(zip(owner.tolist(), number.tolist(), strict=True))}
-                found = [(w["words"], at[row, w["line"]]) for row in range(len(texts)) for w in picked[texts.first_row + row] if (row, w["line"]) in at]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([k for k, _ in found], pa.int64()), pa.array([hashes[first[i] : first[i + 1]].astype("<u4").tobytes() for _, i in found], pa.binary())],
-                    names=["words", "hashes"],
-                )
-
-    texts = stored(source.join(wanted, "id").mapInArrow(read, "words long, hashes binary").dropDuplicates(["words"]), "line-words")
 
     def compare(batches):
         held = None
@@ -254,13 +247,13 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: s
             buckets = table["bucket"].to_numpy()
             done = int(np.searchsorted(buckets, buckets[-1])) if batch is not None else len(table)
             held = table.slice(done).to_batches()[0] if done < len(table) else None
-            words = table["hashes"].slice(0, done).to_pylist()
-            flat = np.frombuffer(b"".join(words), "<u4")
-            a, b = link_similar(buckets[:done], flat, np.concatenate([[0], np.cumsum([len(w) // 4 for w in words])]).astype(np.int64), percent) if done else ([], [])
+            words = table["marks"].slice(0, done).to_pylist()
+            flat = np.frombuffer(b"".join(words), "<u2")
+            a, b = link_similar(buckets[:done], flat, np.concatenate([[0], np.cumsum([len(w) // 2 for w in words])]).astype(np.int64), percent) if done else ([], [])
             ids = table["words"].to_numpy()
             yield pa.RecordBatch.from_arrays([pa.array(ids[a] if done else [], pa.int64()), pa.array(ids[b] if done else [], pa.int64())], names=["a", "b"])
 
-    together = members.join(texts, "words").select("bucket", "words", "hashes").repartition("bucket").sortWithinPartitions("bucket")
+    together = members.join(classes.select("words", "marks"), "words").select("bucket", "words", "marks").repartition("bucket").sortWithinPartitions("bucket")
     groups = link_components(together.mapInArrow(compare, "a long, b long")).toDF("words", "component")
     grouped = classes.join(groups, "words", "left").select("words", "at", "n", F.coalesce("component", "words").alias("group"))
     firsts = grouped.groupBy("group").agg(F.min("at").alias("first"), F.sum("n").alias("n")).where("n > 1")
