@@ -286,6 +286,31 @@ def test_pages_give_their_article_only(spark):
     assert {i: r["text"] for i, r in found.items()} == {1: "\n".join(article), 2: "", 3: "", 4: "plain text", 5: "unclosed <tag"}
 
 
+LONG = "A paragraph that says quite a lot about the matter at hand, in several words and two clauses."
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<div class='has-sidebar'><article><p>{LONG}</p></article><div class='sidebar'>More</div></div>", LONG),
+        (f"<div class='sidebar'><article><p>{LONG}</p></article></div><p>Short.</p>", LONG),
+        (f"<div><div>{LONG} {LONG}</div><div>{LONG}</div></div>", f"{LONG} {LONG}\n{LONG}"),
+        (f"<article><p>{LONG}</p><section id='social-impact'><p>{LONG}</p></section><div class='social-links'>Like us</div></article>", f"{LONG}\n{LONG}"),
+        (f"<form action='/page'><nav>Menu</nav><div><p>{LONG}</p><p>{LONG}</p></div></form>", f"{LONG}\n{LONG}"),
+        (f"<article><p>{LONG}</p><div id='comments'><article class='comment'>{LONG} {LONG} {LONG}</article></div></article>", LONG),
+        (f"<div><p>{LONG}</p></div><div class='cookie-notice'>We use cookies.</div>", LONG),
+        ("<div>" * 20_000 + LONG + "</p>" * 20_000, LONG),
+    ],
+)
+def test_articles_are_found_in_pages_of_many_shapes(page, text):
+    assert html_extract.main_text(page) == text
+
+
+def test_pages_may_lie_in_another_column(spark):
+    pages = spark.createDataFrame([(f"<p>{LONG}</p>", "kept", 1)] * 2, "body string, html string, other_0 int")
+    assert [tuple(r) for r in html_extract.extract_main_text(pages, "body").collect()] == [("kept", 1, LONG)] * 2
+
+
 def test_repeated_passages_equal_a_plain_scan(docs, texts, nothing):
     words, first = {i: words_of(t) for i, t in texts.items()}, {}
     for i in sorted(words):
