@@ -610,7 +610,7 @@ def stream_play_summary(spark, source_dir):
 
 def completion_model(spark, source_dir):
     s = _src(spark, source_dir)
-    return M.completion_model(s.plays, s.tracking)
+    return M.completion_model(s.plays, s.tracking, s.games)
 
 
 def route_classifier(spark, source_dir):

@@ -45,11 +45,17 @@ PLAY_NUMERIC = [
 ]
 PLAY_CATEGORICAL = ["offenseFormation", "personnelO", "personnelD", "typeDropback"]
 TRACKING_NUMERIC = ["seconds_to_throw", "route_runners", "best_separation"]
+#: The model's weights are held near zero as firmly as so many attempts would hold them.
+PRIOR_ATTEMPTS = 100
 
 
-def completion_features(plays: DataFrame, tracking: DataFrame) -> DataFrame:
+def completion_features(plays: DataFrame, tracking: DataFrame, games: DataFrame, split: int = 0) -> DataFrame:
     """One row per play with its features; ``label`` is null unless it was a pass attempt (complete, incomplete, intercepted)."""
-    every = distinct_plays(plays).withColumn("score_margin", F.col("preSnapHomeScore") - F.col("preSnapVisitorScore"))
+    home = games.select("gameId", "homeTeamAbbr").dropDuplicates(["gameId"])
+    lead = F.col("preSnapHomeScore") - F.col("preSnapVisitorScore")
+    # The lead of the team that has the ball.
+    margin = F.when(F.col("possessionTeam") == F.col("homeTeamAbbr"), lead).when(F.col("homeTeamAbbr").isNotNull(), -lead)
+    every = distinct_plays(plays).join(home, "gameId", "left").withColumn("score_margin", margin)
     throw = time_to_throw(tracking).select(
         F.col("game_id").alias("gameId"), F.col("play_id").alias("playId"), F.col("seconds").alias("seconds_to_throw")
     )
@@ -71,21 +77,22 @@ def completion_features(plays: DataFrame, tracking: DataFrame) -> DataFrame:
         *[(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))).cast("double").alias(f"{c}_missing") for c in PLAY_NUMERIC + TRACKING_NUMERIC],
         *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in PLAY_CATEGORICAL],
         F.when(F.col("passResult").isin(C.ATTEMPT_RESULTS), (F.col("passResult") == "C").cast("double")).alias("label"),
-        holdout_flag("gameId", "playId").alias("holdout"),
+        holdout_flag("gameId", F.col("playId") + split).alias("holdout"),
     )
 
 
-def completion_model(plays: DataFrame, tracking: DataFrame) -> DataFrame:
+def completion_model(plays: DataFrame, tracking: DataFrame, games: DataFrame, split: int = 0) -> DataFrame:
     """Train on the non-held-out attempts and score every play.
 
     Returns ``game_id, play_id, pass_result, completed, completion_probability, holdout``;
     ``completed`` is null for plays without an attempt. Missing numbers count as the mean of
-    the training attempts, and a column of their own marks them.
+    the training attempts, and a column of their own marks them. Another ``split`` holds out
+    other plays.
     """
-    feats = completion_features(plays, tracking).cache()
+    feats = completion_features(plays, tracking, games, split).cache()
     numeric = PLAY_NUMERIC + TRACKING_NUMERIC
     training = F.col("label").isNotNull() & ~F.col("holdout")
-    means = feats.where(training).agg(*[F.avg(c).alias(c) for c in numeric]).first()
+    means = feats.where(training).agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in numeric]).first()
     feats = feats.fillna({c: means[c] or 0.0 for c in numeric})
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in PLAY_CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in PLAY_CATEGORICAL],
@@ -93,7 +100,7 @@ def completion_model(plays: DataFrame, tracking: DataFrame) -> DataFrame:
     assembler = VectorAssembler(
         inputCols=numeric + [f"{c}_missing" for c in numeric] + [f"{c}_oh" for c in PLAY_CATEGORICAL], outputCol="features"
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, standardization=True)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=PRIOR_ATTEMPTS / max(means["n"], 1), standardization=True)
     model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(feats.where(training))
     scored = model.transform(feats)
     result = scored.select(

@@ -61,20 +61,33 @@ def test_player_team_components_match_union_find(spark, odd_dir):
     assert got == _union_find(pairs)
 
 
-def test_completion_model_beats_the_base_rate_on_held_out_plays(spark, data_root):
+def _held_out_losses(scored):
+    """Log loss of the model and of the base rate over the held-out attempts."""
+    held = scored.where(F.col("completed").isNotNull() & F.col("holdout")).select("completed", "completion_probability").collect()
+    assert len(held) > 20
+    base = sum(r.completed for r in held) / len(held)
+
+    def loss(p):
+        return -sum(_log(p(r)) if r.completed else _log(1 - p(r)) for r in held) / len(held)
+
+    return loss(lambda r: r.completion_probability), loss(lambda r: base)
+
+
+def test_completion_model_scores_every_play(spark, data_root):
     s = read_sources(spark, f"{data_root}/sf0.1")
-    scored = M.completion_model(s.plays, s.tracking)
+    scored = M.completion_model(s.plays, s.tracking, s.games).cache()
     assert scored.where("completion_probability BETWEEN 0 AND 1").count() == s.plays.dropDuplicates(["gameId", "playId"]).count()
     attempts = F.col("pass_result").isin("C", "I", "IN")
     assert scored.where(attempts).count() < scored.count() and scored.where(~attempts & F.col("completed").isNotNull()).count() == 0
-    held = scored.where(attempts & F.col("holdout")).select("completed", "completion_probability").collect()
-    assert len(held) > 20
-    base = sum(r.completed for r in held) / len(held)
-    loss_model = -sum(
-        (r.completed and _log(r.completion_probability)) or (not r.completed and _log(1 - r.completion_probability))
-        for r in held) / len(held)
-    loss_base = -sum(_log(base) if r.completed else _log(1 - base) for r in held) / len(held)
-    assert loss_model < loss_base + 0.05
+    # Here passes don't depend on the tracks, so there is little to learn.
+    model, base = _held_out_losses(scored)
+    assert model < base + 0.05
+
+
+def test_completion_model_beats_the_base_rate_where_open_receivers_catch_more(spark, data_root):
+    plays, tracking, games = (spark.read.parquet(f"{data_root}/sf0.1/postseason_{t}.parquet") for t in ("plays", "tracking", "games"))
+    losses = [_held_out_losses(M.completion_model(plays, tracking, games, split)) for split in range(4)]
+    assert sum(model for model, _ in losses) < sum(base for _, base in losses)
 
 
 def _log(p):
