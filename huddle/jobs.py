@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from huddle.operators.graph import connected_components
 from huddle.plans import analyses as A
+from huddle.plans import film_room as FR
 from huddle.plans import lake as LK
 from huddle.plans import links as L
 from huddle.plans import matchups as MU
@@ -22,6 +23,7 @@ from huddle.plans import models as M
 from huddle.plans import play_summaries as P
 from huddle.plans import releases as RL
 from huddle.plans import reports as R
+from huddle.plans import season_form as SF
 from huddle.plans import tables as T
 from huddle.plans import tracking_stats as K
 from huddle.plans.checks import check_birth_date_format as _check_birth
@@ -408,6 +410,22 @@ def coverage_assignments(spark, source_dir):
     return MU.coverage_assignments(_whole_season(spark, source_dir, "tracking"), _whole_season(spark, source_dir, "plays"))
 
 
+def normalized_tracking(spark, source_dir):
+    return FR.normalized_tracking(_whole_season(spark, source_dir, "tracking"))
+
+
+def play_credits(spark, source_dir):
+    return FR.play_credits(_whole_season(spark, source_dir, "tracking"), _whole_season(spark, source_dir, "plays"))
+
+
+def game_preview(spark, source_dir):
+    return SF.game_preview(_whole_season(spark, source_dir, "games"), _whole_season(spark, source_dir, "plays"))
+
+
+def adjusted_team_ratings(spark, source_dir):
+    return SF.adjusted_team_ratings(_whole_season(spark, source_dir, "games"), _whole_season(spark, source_dir, "plays"))
+
+
 def player_season_speed_profile(spark, source_dir):
     s = _src(spark, source_dir)
     return R.player_season_speed_profile(s.tracking, s.games)

@@ -2,8 +2,10 @@
 
 Two nodes are linked when they share a group (for example two players on the field for
 one team on one play). Instead of joining each group with itself, which would emit every
-pair of members, labels propagate through the bipartite node-group graph: a group takes
-the smallest label among its members, a node the smallest label among its groups, and a
+pair of members, each member is first tied to the smallest of its group. Many groups give
+the same ties, so what remains grows with the nodes that meet, not with their meetings.
+Labels then propagate through the bipartite graph of nodes and ties: a tie takes
+the smallest label among its members, a node the smallest label among its ties, and a
 pointer-jumping step lets a node adopt its label's own label. Each round is a few joins
 and grouped minimums; the label table is checkpointed every round to cut the lineage,
 and the loop stops when no label changes.
@@ -23,12 +25,9 @@ def connected_components(memberships: DataFrame, node: str, groups: list[str]) -
     ``memberships`` has one row per (node, group) membership; null nodes are ignored.
     """
     checkpoint_root(memberships.sparkSession)
-    edges = (
-        memberships.where(F.col(node).isNotNull())
-        .select(F.col(node).alias("n"), F.struct(*groups).alias("g"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
+    members = memberships.where(F.col(node).isNotNull()).select(F.col(node).alias("n"), F.struct(*groups).alias("group"))
+    smallest = members.groupBy("group").agg(F.min("n").alias("g"))
+    edges = members.join(smallest, "group").select("n", "g").distinct().checkpoint(eager=True)
     labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
     changed = 1
     while changed:

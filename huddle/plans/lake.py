@@ -130,6 +130,12 @@ def _week_games(games: DataFrame, week: int) -> DataFrame:
     return T.distinct_games(games).where(F.col("week") == int(week))
 
 
+def _week_tracking(tracking: DataFrame, week_games: DataFrame) -> DataFrame:
+    """The week's tracking. The range of its game ids lets the scan skip other weeks' row groups."""
+    first, last = week_games.agg(F.min("gameId"), F.max("gameId")).first()
+    return tracking.where(F.col("gameId").between(first, last)).join(week_games.select("gameId"), "gameId", "left_semi")
+
+
 def _empty_vanished(spark: SparkSession, path: str, schema, new: DataFrame, week_ids: DataFrame) -> None:
     """Overwrite with nothing those partitions of the week's games that have no rows any more.
 
@@ -148,22 +154,20 @@ def incremental_week_load(sources: Sources, root: str, week: int) -> DataFrame:
 
     Other partitions stay untouched. Loading weeks one at a time, in any order, gives the
     same lake as ``build_lake``; loading a week again changes nothing. The non-empty
-    checks run on the lake as it will be after the load, before anything is written.
+    checks ask for one row of each table as it will be after the load, before anything is written.
     Returns the rows now in each (table, game) of the week.
     """
     spark = sources.spark
     games_w = _week_games(sources.games, week)
-    tracking_w = sources.tracking.join(games_w.select("gameId"), "gameId", "left_semi")
     checkpoint_root(spark)
-    picks = T.player_play_picks(tracking_w).checkpoint(eager=True)
-    pp = T.player_plays(None, games_w, picks)
-    tables = T.position_tables(pp, sources.plays)
+    pp = T.player_plays(_week_tracking(sources.tracking, games_w), games_w)
+    tables = T.position_tables_from_base(T.position_base(pp, sources.plays).checkpoint(eager=True))
     week_ids = games_w.select(F.col("gameId").alias("game_id"))
 
     after = {}
     for name, df in tables.items():
         kept = lake_scan(spark, table_path(root, name), schemas.LAKE_TABLES[name]).join(week_ids, "game_id", "left_anti")
-        after[name] = union_tables([kept.select(*df.columns), df])
+        after[name] = union_tables([kept.select(*df.columns).limit(1), df.limit(1)])
     enforce(check_non_empty(after))
 
     for name, df in tables.items():
@@ -202,8 +206,7 @@ def roster_upsert(sources: Sources, store: str, week: int) -> DataFrame:
     """
     spark = sources.spark
     games_w = _week_games(sources.games, week)
-    tracking_w = sources.tracking.join(games_w.select("gameId"), "gameId", "left_semi")
-    candidates = _home_candidates(tracking_w, games_w).select(*ROSTER_LOG_COLUMNS).withColumn("week", F.lit(int(week)))
+    candidates = _home_candidates(_week_tracking(sources.tracking, games_w), games_w).select(*ROSTER_LOG_COLUMNS).withColumn("week", F.lit(int(week)))
     log_path = table_path(store, "home_log")
     partitioned_write(candidates, log_path, ["week"], replace="partitions")
 

@@ -39,7 +39,10 @@ def nearest_opponents(tracking: DataFrame, followed: DataFrame) -> DataFrame:
     ``followed`` has ``gameId, playId, nflId, from_frame, to_frame``; a null ``to_frame`` means to
     the end of the play. Distances are rounded to six decimals, and the smaller id wins a tie.
     """
-    samples = frame_samples(tracking, ["x", "y", "team"], PLAY)
+    no_end = F.lit(2**31 - 1)
+    spans = followed.groupBy(*PLAY).agg(F.min("from_frame").alias("first"), F.max(F.coalesce("to_frame", no_end)).alias("last"))
+    by_play = tracking.select(*PLAY, "nflId", "frameId", "time", "x", "y", "team").repartition(*PLAY)
+    samples = frame_samples(by_play.join(spans, PLAY).where(F.col("frameId").between(F.col("first"), F.col("last"))), ["x", "y", "team"])
     placed = samples.where(F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("team").isin("home", "away"))
     fields = placed.groupBy(*PLAY, "frameId").agg(F.collect_list(F.struct("nflId", "team", "x", "y")).alias("field"))
     wanted = followed.withColumnRenamed("nflId", "followed")

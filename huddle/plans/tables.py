@@ -42,8 +42,14 @@ def player_play_picks(tracking: DataFrame) -> DataFrame:
     name, position, jersey), nulls last, or null when the player was not on the home side.
     Both ``player_plays`` and ``home_players`` derive from this one aggregate, so the
     lake build scans and shuffles tracking once.
+
+    A player's samples of one play differ in time and place but hardly in these columns, so a
+    batch first reduces them to their distinct values by hash; only those few rows are sorted.
     """
-    return tracking.groupBy("gameId", "playId", "nflId").agg(
+    described = tracking.select("gameId", "playId", "nflId", "team", "position", "route", "displayName", "jerseyNumber")
+    if not tracking.isStreaming:  # in a stream, distinct would keep every row ever seen
+        described = described.distinct()
+    return described.groupBy("gameId", "playId", "nflId").agg(
         F.min(
             C.nulls_last(
                 team=F.col("team"),

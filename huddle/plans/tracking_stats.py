@@ -65,12 +65,12 @@ def dedup_profile(tracking: DataFrame) -> DataFrame:
 def tracking_duplicate_samples(tracking: DataFrame) -> DataFrame:
     """Keys (game, play, player, frame) with more than one sample, and how many differ.
 
-    Tracking is partitioned once on the key; the distinct-row count and the group count
-    then both run inside those partitions.
+    Rows of a player that are equal in time are copies, so the key and the time are all that is
+    read. They are partitioned once on the key; both counts then run inside those partitions.
     """
     key = ["gameId", "playId", "nflId", "frameId"]
-    by_key = tracking.repartition(*key)
-    distinct_rows = by_key.groupBy(*tracking.columns).agg(F.count(F.lit(1)).alias("n"))
+    by_key = tracking.select(*key, "time").repartition(*key)
+    distinct_rows = by_key.groupBy(*key, "time").agg(F.count(F.lit(1)).alias("n"))
     return (
         distinct_rows.groupBy(*key)
         .agg(F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
@@ -167,7 +167,10 @@ def frame_samples(tracking: DataFrame, value_cols: list[str], partition_keys: li
 
 def play_distance_run(tracking: DataFrame) -> DataFrame:
     """Frames and yards covered by each player on each play, one sample per frame."""
-    samples = frame_samples(tracking, ["dis"], ["gameId", "playId", "nflId"])
+    players = tracking.where(F.col("nflId").isNotNull()).select("gameId", "playId", "nflId", "frameId", "time", "dis")
+    samples = players.repartition("gameId", "playId", "nflId").groupBy("gameId", "playId", "nflId", "frameId").agg(
+        F.min_by("dis", "time").alias("dis")
+    )
     return samples.groupBy(
         F.col("gameId").alias("game_id"), F.col("playId").alias("play_id"), F.col("nflId").alias("nfl_id")
     ).agg(
@@ -178,7 +181,7 @@ def play_distance_run(tracking: DataFrame) -> DataFrame:
 
 def time_to_throw(tracking: DataFrame) -> DataFrame:
     """Seconds from the snap to the first forward pass after it (frames are 0.1 s apart)."""
-    per_play = tracking.groupBy("gameId", "playId").agg(
+    per_play = tracking.where(F.col("event").isin("ball_snap", "pass_forward")).groupBy("gameId", "playId").agg(
         F.min(F.when(F.col("event") == "ball_snap", F.col("frameId"))).alias("snap_frame"),
         F.collect_set(F.when(F.col("event") == "pass_forward", F.col("frameId"))).alias("throws"),
     )
