@@ -48,7 +48,8 @@ def player_play_picks(tracking: DataFrame) -> DataFrame:
     """
     described = tracking.select("gameId", "playId", "nflId", "team", "position", "route", "displayName", "jerseyNumber")
     if not tracking.isStreaming:  # in a stream, distinct would keep every row ever seen
-        described = described.distinct()
+        # The repartition also keeps the optimizer from merging both steps back into one that sorts everything.
+        described = described.distinct().repartition("gameId", "playId", "nflId")
     return described.groupBy("gameId", "playId", "nflId").agg(
         F.min(
             C.nulls_last(

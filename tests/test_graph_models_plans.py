@@ -183,6 +183,28 @@ def test_play_distance_shuffles_tracking_once(spark, small_dir):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_player_plays_reduces_raw_tracking_by_hash(spark, small_dir):
+    s = read_sources(spark, small_dir)
+    plan = _plan(T.player_play_picks(s.tracking))
+    # Printed from the result down to the scan: the step nearest the scan must not sort.
+    nearest = [line for line in plan.splitlines() if "Aggregate(" in line or "Sort [" in line][-1]
+    assert "HashAggregate(" in nearest and "Sort" not in nearest
+
+
+def test_play_distance_needs_no_sort(spark, small_dir):
+    assert "Sort" not in _plan(K.play_distance_run(read_sources(spark, small_dir).tracking))
+
+
+def test_event_filters_reach_the_scan(spark, small_dir):
+    plan = _plan(K.time_to_throw(read_sources(spark, small_dir).tracking))
+    assert "In(event, [ball_snap,pass_forward])" in plan
+
+
+def test_duplicate_samples_read_keys_and_time_only(spark, small_dir):
+    plan = _plan(K.tracking_duplicate_samples(read_sources(spark, small_dir).tracking))
+    assert "ReadSchema: struct<time:timestamp,nflId:bigint,frameId:int,gameId:bigint,playId:bigint>" in plan
+
+
 def test_position_tables_are_disjoint_and_unique_on_grain(spark, odd_dir):
     s = read_sources(spark, odd_dir)
     pp = T.player_plays(s.tracking, s.games)
