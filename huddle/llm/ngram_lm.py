@@ -1,14 +1,16 @@
 """Score texts with a word n-gram model of the whole corpus, as a backoff automaton.
 
 The automaton's states are the histories that the training texts hold. A state has an arc for each
-word seen after it often enough, and a failure arc to the next shorter history for all others. The
-state after a word depends on the last words alone, so a block of texts is traversed at once.
+word seen after it, and a failure arc to the next shorter history. The more often a history was
+seen, the less weight its failure arc has. The state after a word depends on the last words alone,
+so a block of texts is traversed at once.
 
 The model may be far larger than a task's memory, and is never gathered anywhere. Documents are
 dealt into blocks of bounded size. Each block sends the different n-grams of its texts, with their
 counts, to shards by hash; a shard adds up what all blocks counted and answers each block with the
-totals of what it asked for. That answer is the part of the automaton that the block's texts can
-reach. Frequent words cost one entry a block, so they make no shard large.
+totals of what it asked for, in the order asked, so that no n-gram travels back. That answer is the
+part of the automaton that the block's texts can reach. Frequent words cost one entry a block, so
+they make no shard large.
 """
 
 from __future__ import annotations
@@ -60,11 +62,21 @@ def _unpacked(data: bytes, order: int) -> np.ndarray:
     return raw.view("<u8")[:, 0]
 
 
-def _lookup(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64)
-    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[place] == wanted, counts[place], 0)
+def _different(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes in ascending order, and each hash's place among them."""
+    return np.unique(hashes, return_inverse=True)
+
+
+def _packed_counts(counts: np.ndarray) -> dict[str, bytes]:
+    """Counts in one byte each; those from 255 up follow in full."""
+    return {"counts": np.minimum(counts, 255).astype(np.uint8).tobytes(), "large": counts[counts >= 255].astype("<i8").tobytes()}
+
+
+def _unpacked_counts(rows: pa.Table) -> np.ndarray:
+    """The counts of all rows, one after another."""
+    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint8).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(b"".join(rows["large"].to_pylist()), "<i8")
+    return counts
 
 
 def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -72,16 +84,17 @@ def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 
 def score_texts(
-    docs: DataFrame, train: Column, order: int = 2, min_count: int = 2, trust: float = 0.1, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, train: Column, order: int = 3, prior: float = 20.0, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``(id_col, n_tokens, n_known, train_tokens, train_types, base_score, score)`` for each row of ``docs``.
 
     The model learns from the rows where ``train`` is true. Tokens are lower-cased words and an end
     for each text, so null and empty texts have one token. ``base_score`` is the base-10 logarithm of the text's
     probability under single-token counts, each one higher than counted. ``score`` is that of the
-    automaton: from a known history, a word has ``trust`` times its share of what followed there,
-    if the n-gram was seen ``min_count`` times, plus ``1 - trust`` times its probability after the
-    shorter history. Without training texts both use the smoothed counts of nothing.
+    automaton: after a history seen ``c`` times, a word has ``c / (c + prior)`` times its share of
+    what followed there, plus ``prior / (c + prior)`` times its probability after the shorter
+    history. So the probabilities after any history sum to one. Repeated rows count and score each by itself. Without
+    training texts both use the smoothed counts of nothing; an empty table gives no rows.
     """
     size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
@@ -98,41 +111,33 @@ def score_texts(
         for n in range(1, order + 1):
             hashes, at = _grams(tokens, first, n)
             use = trained[at]
-            order_by = np.argsort(hashes)
-            hashes, use = hashes[order_by], use[order_by]
-            begin = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, np.int64)
-            total = np.concatenate([[0], np.cumsum(use)])
-            counts = (total[np.append(begin[1:], len(hashes))] - total[begin]).astype("<u4")
-            different = hashes[begin]
+            different, place = _different(hashes)
+            counts = np.bincount(place[use], minlength=len(different))
             cuts = np.searchsorted(_shard_of(different, shards), np.arange(shards + 1))
             rows += [
-                {"shard": s, "block": table["block"][0].as_py(), "size": n, "grams": _packed(different[a:b], n), "counts": counts[a:b].tobytes()}
+                {"shard": s, "block": table["block"][0].as_py(), "size": n, "grams": _packed(different[a:b], n), **_packed_counts(counts[a:b])}
                 for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a
             ]
-        return pa.Table.from_pylist(rows, pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("size", pa.int32()), ("grams", pa.binary()), ("counts", pa.binary())]))
+        return pa.Table.from_pylist(rows, pa.schema([*places, ("grams", pa.binary()), *packed]))
 
     def answer(table: pa.Table) -> pa.Table:
-        rows, types, total = [], 0, 0
+        rows, types, total, shard = [], 0, 0, table["shard"][0].as_py()
         for n in range(1, order + 1):
             part = table.filter(pa.compute.equal(table["size"], n))
             if not len(part):
                 continue
-            grams = [_unpacked(x.as_py(), n) for x in part["grams"]]
-            counts = np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in part["counts"]]).astype(np.int64)
-            different, place = np.unique(np.concatenate(grams), return_inverse=True)
-            sums = np.bincount(place, counts, len(different)).astype(np.int64)
+            asked = [_unpacked(x, n) for x in part["grams"].to_pylist()]
+            different, place = _different(np.concatenate(asked))
+            sums = np.bincount(place, _unpacked_counts(part), len(different)).astype(np.int64)
             if n == 1:
                 types, total = int((sums > 0).sum()), int(sums.sum())
-            known, at = sums[place] >= (1 if n == 1 else min_count), 0
-            for block_id, asked in zip(part["block"].to_pylist(), grams, strict=True):
-                mine = known[at : at + len(asked)]
-                mine_counts = sums[place[at : at + len(asked)][mine]].astype("<u8").tobytes()
-                rows.append({"block": block_id, "size": n, "grams": _packed(asked[mine], n), "counts": mine_counts, "types": 0, "total": 0})
-                at += len(asked)
-        rows += [{"block": b, "size": 0, "grams": b"", "counts": b"", "types": types, "total": total} for b in range(blocks)]
-        return pa.Table.from_pylist(
-            rows, pa.schema([("block", pa.int32()), ("size", pa.int32()), ("grams", pa.binary()), ("counts", pa.binary()), ("types", pa.int64()), ("total", pa.int64())])
-        )
+            ends = np.cumsum([len(x) for x in asked])[:-1]
+            rows += [
+                {"shard": shard, "block": b, "size": n, **_packed_counts(mine), "types": 0, "total": 0}
+                for b, mine in zip(part["block"].to_pylist(), np.split(sums[place], ends), strict=True)
+            ]
+        rows += [{"shard": shard, "block": b, "size": 0, "counts": b"", "large": b"", "types": types, "total": total} for b in range(blocks)]
+        return pa.Table.from_pylist(rows, pa.schema([*places, *packed, ("types", pa.int64()), ("total", pa.int64())]))
 
     def traverse(table: pa.Table, model: pa.Table) -> pa.Table:
         if not len(table):
@@ -141,31 +146,28 @@ def score_texts(
         tokens, first = _tokens(table["text"])
         found = []
         for n in range(1, order + 1):
-            part = model.filter(pa.compute.equal(model["size"], n))
-            keys = np.concatenate([np.zeros(0, np.uint64), *(_unpacked(x.as_py(), n) for x in part["grams"])])
-            counts = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x.as_py(), "<i8") for x in part["counts"])])
-            by = np.argsort(keys)
+            part = model.filter(pa.compute.equal(model["size"], n)).sort_by("shard")
             hashes, at = _grams(tokens, first, n)
             seen = np.zeros(len(tokens), np.int64)
-            seen[at] = _lookup(keys[by], counts[by], hashes if n == 1 else hashes & np.uint64((1 << 48) - 1))
+            seen[at] = _unpacked_counts(part)[_different(hashes)[1]]  # shards hold ascending ranges of hashes
             found.append(seen)
         chance = (found[0] + 1) / (total + types + 1)
         base = np.log10(chance)
         for shorter, longer in zip(found[:-1], found[1:], strict=True):
             history = np.append(0, shorter[:-1])  # how often the state before each token was seen
             history[first[:-1]] = 0
-            known = history > 0
-            arc = longer[known] / history[known]
-            chance[known] = trust * arc + (1 - trust) * chance[known]
+            chance = (longer + prior * chance) / (history + prior)
         sums = [np.add.reduceat(x, first[:-1]) for x in (found[0] > 0, base, np.log10(chance))]
         n = len(table)
         columns = [table["id"], np.diff(first), sums[0].astype(np.int64), np.full(n, total), np.full(n, types), sums[1], sums[2]]
         return pa.Table.from_arrays([c if isinstance(c, pa.ChunkedArray) else pa.array(c) for c in columns], schema=schema)
 
+    places = [("shard", pa.int32()), ("block", pa.int32()), ("size", pa.int32())]
+    packed = [("counts", pa.binary()), ("large", pa.binary())]
     names = ["id", "n_tokens", "n_known", "train_tokens", "train_types"]
     schema = pa.schema([*[(c, pa.int64()) for c in names], ("base_score", pa.float64()), ("score", pa.float64())])
-    asked = texts.groupBy("block").applyInArrow(ask, "shard int, block int, size int, grams binary, counts binary")
-    answers = asked.groupBy("shard").applyInArrow(answer, "block int, size int, grams binary, counts binary, types long, total long")
+    asked = texts.groupBy("block").applyInArrow(ask, "shard int, block int, size int, grams binary, counts binary, large binary")
+    answers = asked.groupBy("shard").applyInArrow(answer, "shard int, block int, size int, counts binary, large binary, types long, total long")
     scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         traverse, ", ".join([*[f"{c} long" for c in names], "base_score double", "score double"])
     )

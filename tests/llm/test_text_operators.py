@@ -147,25 +147,35 @@ def test_many_repeated_words_stand_out_where_others_have_none(spark):
 def test_language_model_equals_plain_counts(docs, texts, nothing, monkeypatch):
     monkeypatch.setattr(ngram_lm, "BLOCK_BYTES", 5000)  # several blocks and shards
     tokens = {i: [*words_of(t, lower=True), None] for i, t in texts.items()}
-    one, two = collections.Counter(), collections.Counter()
+    counts = collections.Counter()
     for i, words in tokens.items():
         if i % 4:
-            one.update(words)
-            two.update(zip(words, words[1:]))
-    size = sum(one.values()) + len(one) + 1
+            counts.update(tuple(words[at : at + n]) for n in (1, 2, 3) for at in range(len(words) - n + 1))
+    ones = [c for gram, c in counts.items() if len(gram) == 1]
+    size = sum(ones) + len(ones) + 1
     for i, row in by_id(ngram_lm.score_texts(docs, train=F.col("doc_id") % 4 != 0)).items():
         base = score = 0
-        for before, word in zip([0, *tokens[i]], tokens[i]):
-            p = (one[word] + 1) / size
+        for at, word in enumerate(tokens[i]):
+            p = (counts[word,] + 1) / size
             base += math.log10(p)
-            if before != 0 and one[before]:
-                p = 0.9 * p + 0.1 * (two[before, word] / one[before] if two[before, word] > 1 else 0)
+            for n in range(1, min(at, 2) + 1):
+                history = tuple(tokens[i][at - n : at])
+                p = (counts[*history, word] + 20 * p) / (counts[history] + 20)
             score += math.log10(p)
-        assert (row["n_tokens"], row["n_known"]) == (len(tokens[i]), sum(one[w] > 0 for w in tokens[i]))
+        assert (row["n_tokens"], row["n_known"]) == (len(tokens[i]), sum(counts[w,] > 0 for w in tokens[i]))
         assert row["base_score"] == pytest.approx(base) and row["score"] == pytest.approx(score)
     assert ngram_lm.score_texts(nothing, train=F.lit(True)).count() == 0
 
 
+def test_language_model_learns_word_order(spark):
+    # Made up for the test: one text repeated, its held-out copy, and the same words in another order.
+    words = [f"w{i * i % 211}" for i in range(300)]
+    rows = [(i, " ".join(words)) for i in range(41)] + [(41, " ".join(sorted(words)))]
+    got = by_id(ngram_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), train=F.col("doc_id") < 40))
+    assert got[40]["score"] / got[40]["n_tokens"] > -0.2
+    assert got[41]["score"] < 5 * got[40]["score"]
+
+
 def reference_ids(tokenizer_json, text, end):
     from tokenizers import Tokenizer
 
