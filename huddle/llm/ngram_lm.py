@@ -27,7 +27,7 @@ from huddle.llm.text import per_text, text_blocks, window_hashes, words
 
 BLOCK_BYTES = 16 << 20
 _END = np.uint64(0x2545F4914F6CDD1D)
-_MAX_SHARDS = 1 << 16
+_MAX_SHARDS = 1 << 24
 
 
 def _tokens(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,13 +50,16 @@ def _grams(tokens: np.ndarray, first: np.ndarray, order: int) -> tuple[np.ndarra
 
 
 def _packed(hashes: np.ndarray, order: int) -> bytes:
-    """Hashes in 8 bytes, or for longer n-grams in 6: their shard stands for the rest."""
+    """Hashes in 8 bytes, or for longer n-grams in 5: their shard stands for the rest.
+
+    A shard holds a few million n-grams, so about one in a million shares its 5 bytes with another.
+    """
     raw = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)
-    return np.ascontiguousarray(raw[:, : 8 if order == 1 else 6]).tobytes()
+    return np.ascontiguousarray(raw[:, : 8 if order == 1 else 5]).tobytes()
 
 
 def _unpacked(data: bytes, order: int) -> np.ndarray:
-    size = 8 if order == 1 else 6
+    size = 8 if order == 1 else 5
     raw = np.zeros((len(data) // size, 8), np.uint8)
     raw[:, :size] = np.frombuffer(data, np.uint8).reshape(-1, size)
     return raw.view("<u8")[:, 0]
@@ -80,7 +83,7 @@ def _unpacked_counts(rows: pa.Table) -> np.ndarray:
 
 
 def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    return ((hashes >> np.uint64(48)) * np.uint64(shards) >> np.uint64(16)).astype(np.int64)
+    return ((hashes >> np.uint64(40)) * np.uint64(shards) >> np.uint64(24)).astype(np.int64)
 
 
 def score_texts(
