@@ -50,16 +50,16 @@ def _grams(tokens: np.ndarray, first: np.ndarray, order: int) -> tuple[np.ndarra
 
 
 def _packed(hashes: np.ndarray, order: int) -> bytes:
-    """Hashes in 8 bytes, or for longer n-grams in 5: their shard stands for the rest.
+    """Hashes in 6 bytes, or for longer n-grams in 5: their shard stands for the rest.
 
-    A shard holds a few million n-grams, so about one in a million shares its 5 bytes with another.
+    A shard holds a few million n-grams, so about one longer one in a million shares its 5 bytes with another.
     """
     raw = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)
-    return np.ascontiguousarray(raw[:, : 8 if order == 1 else 5]).tobytes()
+    return np.ascontiguousarray(raw[:, : 6 if order == 1 else 5]).tobytes()
 
 
 def _unpacked(data: bytes, order: int) -> np.ndarray:
-    size = 8 if order == 1 else 5
+    size = 6 if order == 1 else 5
     raw = np.zeros((len(data) // size, 8), np.uint8)
     raw[:, :size] = np.frombuffer(data, np.uint8).reshape(-1, size)
     return raw.view("<u8")[:, 0]
