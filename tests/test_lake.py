@@ -97,6 +97,18 @@ def test_reloading_a_corrected_week_equals_a_rebuild(spark, mid_dir, scratch):
     assert _lake_rows(spark, root, schemas.POSITION_TABLES) == _lake_rows(spark, rebuilt, schemas.POSITION_TABLES)
 
 
+def test_a_week_is_loaded_without_reading_other_weeks(spark, mid_dir, scratch):
+    s = read_sources(spark, mid_dir)
+    first, *_, last = _weeks(s)
+    LK.incremental_week_load(s, scratch, first)
+    before = rows_of(LK.incremental_week_load(s, scratch, last))
+    games = {r.gameId for r in s.games.where(F.col("week") == first).select("gameId").collect()}
+    for path in (p for g in games for p in glob.glob(f"{scratch}/*/team=*/game_id={g}/part-*.parquet")):
+        with open(path, "w") as file:
+            file.write("made up for the test: not a Parquet file")
+    assert rows_of(LK.incremental_week_load(s, scratch, last)) == before
+
+
 def test_roster_upsert_laws(spark, mid_dir, scratch):
     s = read_sources(spark, mid_dir)
     weeks = _weeks(s)
