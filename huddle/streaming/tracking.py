@@ -3,8 +3,8 @@
 Three jobs:
 
 - ``ingest_tracking``: validate, drop repeats however late they come, append valid rows
-  to a Parquet table partitioned by game, and quarantine the rest. Both outputs use the
-  file sink, whose commit log makes every micro-batch exactly once across restarts.
+  to a Parquet table partitioned by game, and quarantine the rest. A micro-batch that runs
+  again after a restart replaces what it wrote, so no row is lost or repeated.
 - ``stream_player_plays``: keep the player-play table current while tracking streams in.
 - ``stream_play_summary``: a live per-play summary (samples, frames, time span, outcome).
 
@@ -18,12 +18,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from huddle.plans import tables as T
 from huddle.sources import schemas
-from huddle.sources.loaders import split_valid, tracking_rules
+from huddle.sources.loaders import split_valid, tracking_rules, validate_tracking
 from huddle.sources.readers import lake_scan
+from huddle.sources.writers import partitioned_write
 
 #: Events that end a pass play, for the live summary.
 OUTCOME_EVENTS = ["pass_outcome_caught", "pass_outcome_incomplete", "pass_outcome_interception", "qb_sack", "run"]
@@ -86,26 +87,39 @@ def _run(query) -> None:
         raise query.exception()
 
 
+COPY_KEY = ["gameId", "nflId", "playId", "time"]
+INGESTED = StructType([*schemas.TRACKING.fields, StructField("batch", LongType())])
+
+
+def _not_ingested(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """The rows of which earlier batches wrote no copy. Of the table, only the games around these rows are read."""
+    first, last = rows.agg(F.min("gameId"), F.max("gameId")).first()
+    stored = lake_scan(rows.sparkSession, table, INGESTED).where((F.col("batch") < batch_id) & F.col("gameId").between(first, last))
+    same = [rows[c].eqNullSafe(stored[c]) for c in COPY_KEY]
+    return rows.join(stored.select(*COPY_KEY), same, "left_anti")
+
+
 def ingest_tracking(stream: DataFrame, table: str, quarantine: str, checkpoint: str) -> None:
     """Validate and deduplicate streaming tracking into ``table`` (by ``gameId``); bad rows to ``quarantine``.
 
-    Runs until the input available now is processed. Repeats are found by the copy key
-    (gameId, nflId, playId, time) held in the state store, so a repeat is dropped no
-    matter how late it arrives.
+    Runs until the input available now is processed. A repeat is dropped no matter how late it
+    arrives: each batch is held against what the table already has of its games, so no state grows
+    with the feed. A batch writes ``gameId=<g>/batch=<n>``, which it replaces if it runs again after a stop.
     """
-    valid, bad = split_valid(stream, tracking_rules())
-    deduped = valid.dropDuplicates(["gameId", "nflId", "playId", "time"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        valid, _ = validate_tracking(batch, cluster_by_game=True)
+        new = _not_ingested(valid, table, batch_id) if batch_id else valid
+        partitioned_write(new.withColumn("batch", F.lit(batch_id).cast("long")), table, ["gameId", "batch"], replace="partitions", cluster=bool(batch_id))
+
     q_valid = (
-        deduped.writeStream.format("parquet")
-        .option("path", table)
-        .option("checkpointLocation", f"{checkpoint}/valid")
-        .partitionBy("gameId")
-        .outputMode("append")
+        stream.writeStream.option("checkpointLocation", f"{checkpoint}/valid")
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
     q_bad = (
-        bad.writeStream.format("parquet")
+        split_valid(stream, tracking_rules())[1].writeStream.format("parquet")
         .option("path", quarantine)
         .option("checkpointLocation", f"{checkpoint}/quarantine")
         .outputMode("append")
@@ -118,7 +132,7 @@ def ingest_tracking(stream: DataFrame, table: str, quarantine: str, checkpoint:
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """The ingested tracking table with its declared schema and column order."""
-    return spark.read.schema(schemas.TRACKING).parquet(table).select(*schemas.TRACKING.fieldNames())
+    return lake_scan(spark, table, INGESTED).select(*schemas.TRACKING.fieldNames())
 
 
 def _versioned_sink(out: str, prepare):

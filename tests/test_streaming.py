@@ -48,6 +48,13 @@ def test_ingest_survives_restart_and_drops_late_repeats(spark, odd_dir, scratch)
     assert rows_of(ST.read_ingested(spark, table)) == rows_of(expected)
 
 
+def test_ingest_writes_each_game_of_a_batch_as_one_file(spark, mid_dir, scratch):
+    tracking = read_sources(spark, mid_dir).tracking
+    ST.ingest_tracking(ST.feed_stream(spark, f"{mid_dir}/tracking.parquet"), f"{scratch}/table", f"{scratch}/bad", f"{scratch}/ck")
+    files = glob.glob(f"{scratch}/table/gameId=*/**/part-*.parquet", recursive=True)
+    assert len(files) == LD.validate_tracking(tracking)[0].select("gameId").distinct().count() > 1
+
+
 def test_stream_player_plays_and_summary_equal_batch(spark, odd_dir, scratch):
     s = read_sources(spark, odd_dir)
     pieces = _split_into_files(s.tracking, f"{scratch}/pieces", 3)
