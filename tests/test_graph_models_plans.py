@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from huddle import jobs
 from huddle.operators.graph import connected_components
 from huddle.plans import analyses as A
 from huddle.plans import models as M
@@ -200,6 +202,15 @@ def test_event_filters_reach_the_scan(spark, small_dir):
     assert "In(event, [ball_snap,pass_forward])" in plan
 
 
+@pytest.mark.parametrize("query", ["tracking_duplicate_samples"])
+def test_tasks_hold_no_more_samples_when_tracking_grows(spark, small_dir, monkeypatch, query):
+    rows = read_sources(spark, small_dir).tracking.count()
+    monkeypatch.setattr("huddle.operators.relational.ROWS_PER_TASK", rows // 30)
+    plan = getattr(jobs, query)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    parts = [int(n) for n in re.findall(r"RepartitionByExpression \[.*\], (\d+)", plan)]
+    assert parts and min(parts) >= 30
+
+
 def test_duplicate_samples_read_keys_and_time_only(spark, small_dir):
     plan = _plan(K.tracking_duplicate_samples(read_sources(spark, small_dir).tracking))
     assert "ReadSchema: struct<time:timestamp,nflId:bigint,frameId:int,gameId:bigint,playId:bigint>" in plan
