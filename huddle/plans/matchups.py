@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from huddle.operators.relational import spread
 from huddle.plans.tables import distinct_plays
 from huddle.plans.tracking_stats import frame_samples
 
@@ -41,7 +42,7 @@ def nearest_opponents(tracking: DataFrame, followed: DataFrame) -> DataFrame:
     """
     no_end = F.lit(2**31 - 1)
     spans = followed.groupBy(*PLAY).agg(F.min("from_frame").alias("first"), F.max(F.coalesce("to_frame", no_end)).alias("last"))
-    by_play = tracking.select(*PLAY, "nflId", "frameId", "time", "x", "y", "team").repartition(*PLAY)
+    by_play = spread(tracking.select(*PLAY, "nflId", "frameId", "time", "x", "y", "team"), PLAY, tracking)
     samples = frame_samples(by_play.join(spans, PLAY).where(F.col("frameId").between(F.col("first"), F.col("last"))), ["x", "y", "team"])
     placed = samples.where(F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("team").isin("home", "away"))
     fields = placed.groupBy(*PLAY, "frameId").agg(F.collect_list(F.struct("nflId", "team", "x", "y")).alias("field"))
