@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from huddle.operators.relational import spread
 from huddle.plans.tables import distinct_plays
 from huddle.sources.loaders import split_valid, tracking_rules
 
@@ -31,7 +32,7 @@ def normalized_tracking(tracking: DataFrame) -> DataFrame:
     """
     valid = split_valid(tracking, tracking_rules())[0]
     values = ["team", "playDirection", "x", "y", "s", "dir"]
-    by_play = valid.select(*PLAY, "nflId", "frameId", "time", "event", *values).repartition(*PLAY)
+    by_play = spread(valid.select(*PLAY, "nflId", "frameId", "time", "event", *values), PLAY, tracking)
     samples = by_play.groupBy(*PLAY, "nflId", "frameId").agg(
         F.min(F.struct("time", *values)).alias("v"),
         F.min(F.when(F.col("event") == "ball_snap", F.col("frameId"))).alias("snap"),

@@ -202,7 +202,7 @@ def test_event_filters_reach_the_scan(spark, small_dir):
     assert "In(event, [ball_snap,pass_forward])" in plan
 
 
-@pytest.mark.parametrize("query", ["tracking_duplicate_samples", "qb_pressure_time"])
+@pytest.mark.parametrize("query", ["tracking_duplicate_samples", "qb_pressure_time", "coverage_assignments"])
 def test_tasks_hold_no_more_samples_when_tracking_grows(spark, small_dir, monkeypatch, query):
     rows = read_sources(spark, small_dir).tracking.count()
     monkeypatch.setattr("huddle.operators.relational.ROWS_PER_TASK", rows // 30)
