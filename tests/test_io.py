@@ -124,3 +124,20 @@ def test_partition_read_prunes_directories(spark, odd_dir, scratch):
     assert rows_of(part) == rows_of(lb.where((F.col("team") == first.team) & (F.col("game_id") == first.game_id)))
     assert LK.lake_partition_read(spark, f"{scratch}/lake", "NOPE", 1).count() == 0
     assert LK.lake_partition_read(spark, f"{scratch}/missing", "NOPE", 1).count() == 0
+
+
+def test_listing_a_table_takes_no_more_tasks_than_cores(spark, scratch):
+    """A team of forty games has more folders than Spark lists without a job."""
+    schema = StructType.fromDDL("id long, team string, game_id long")
+    games = spark.range(40).select("id", F.lit("AAA").alias("team"), F.col("id").alias("game_id"))
+    partitioned_write(games, f"{scratch}/t", ["team", "game_id"])
+    context = spark.sparkContext
+    context.setJobGroup(scratch, "list a table")
+    try:
+        table = lake_scan(spark, f"{scratch}/t", schema)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and all(tracker.getStageInfo(s).numTasks <= context.defaultParallelism for s in stages)
+    assert rows_of(table) == rows_of(games)
