@@ -52,6 +52,15 @@ def test_text_with_line_breaks_quotes_and_accents_survives_csv(spark, scratch):
         assert rows_of(back) == rows_of(df.unionAll(df.where("id > 4")).select(*[F.col(f.name).cast(f.dataType) for f in back.schema]))
 
 
+def test_csv_files_by_week_are_compressed_and_one_a_week(spark, scratch):
+    df = spark.range(20_000).select("id", F.lit("in the pocket").alias("note"), (F.col("id") % 3).cast("int").alias("week"))
+    write_csv(df, scratch, ["week"])
+    files = glob.glob(f"{scratch}/week=*/part-*")
+    assert sorted(os.path.dirname(f)[-1] for f in files) == ["0", "1", "2"]
+    assert sum(map(os.path.getsize, files)) < 20_000 * len("in the pocket") / 2
+    assert rows_of(csv_scan(spark, f"{scratch}/week=*", StructType.fromDDL("id long, note string"))) == rows_of(df.drop("week"))
+
+
 def test_play_descriptions_with_commas_and_quotes_survive_csv(spark, odd_dir, scratch):
     plays = read_sources(spark, odd_dir).plays
     plays.write.option("header", True).option("quote", '"').option("escape", '"').csv(f"{scratch}/plays")
