@@ -119,6 +119,17 @@ def edit_distance(a: list, b: list) -> int:
     return distance
 
 
+def _distinct_shared(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys (in order) that several rows have, with each of their ids once: equal lines of different texts bring the same keys."""
+    equal = keys[1:] == keys[:-1]
+    shared = np.append(equal, False) | np.append(False, equal) if len(keys) else np.zeros(0, bool)
+    keys, ids = keys[shared], ids[shared]
+    order = np.lexsort((ids, keys))
+    keys, ids = keys[order], ids[order]
+    new = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))[: len(keys)]
+    return keys[new], ids[new]
+
+
 def _in_parts(keys: np.ndarray, ids: np.ndarray, part: int = PART) -> tuple[np.ndarray, np.ndarray]:
     """``(bucket, id)`` of the keys (in order) with several ids: keys with the same ids give the same bucket.
 
@@ -198,30 +209,32 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: s
                 kept, begin = hashes[own], np.concatenate([[0], np.cumsum(sizes)])
                 place = np.arange(len(kept)) - np.repeat(begin[:-1], sizes)
                 few = sizes < shortest
-                by_words = _word_keys(kept, begin, ~few & (sizes < two_edits))
-                # A line of fewer words can be similar to one that may differ in two.
-                by_blocks = _block_keys(kept, lengths[own], begin, ~few & (sizes > 1) & (100 * sizes >= percent * two_edits), halves)
-                keys, first_key = _joined(*by_words, *by_blocks)
-                marks, cuts = (hashes[own] >> np.uint64(48)).astype("<u2").tobytes(), (2 * begin).tolist()
                 total = np.concatenate([[0], np.cumsum(mix(kept + mix(place.astype(np.uint64))))]).astype(np.uint64)
                 same = total[begin[1:]] - total[begin[:-1]]
                 # Short lines may differ in a digit or sign only and still say different things.
                 same[few] = _exact_hashes(texts.data, starts[worded[few]], ends[worded[few]])
+                # Of equal lines, one is enough to find similar ones.
+                new = np.zeros(len(same), bool)
+                new[np.unique(same, return_index=True)[1]] = True
+                new &= ~few
+                by_words = _word_keys(kept, begin, new & (sizes < two_edits))
+                # A line of fewer words can be similar to one that may differ in two.
+                by_blocks = _block_keys(kept, lengths[own], begin, new & (sizes > 1) & (100 * sizes >= percent * two_edits), halves)
+                keys, first_key = _joined(*by_words, *by_blocks)
+                marks, cuts = (kept >> np.uint64(48)).astype("<u2").tobytes(), itertools.pairwise((2 * begin).tolist())
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.take(pa.array(owner[worded] + texts.first_row)), pa.array(number[worded].astype(np.int32)),
-                        pa.array(same.view(np.int64)), pa.ListArray.from_arrays(first_key.astype(np.int32), (keys >> np.uint64(16)).view(np.int64)),
-                        pa.array([marks[a:b] for a, b in itertools.pairwise(cuts)], pa.binary()),
+                        pa.array(same.view(np.int64)), pa.ListArray.from_arrays(first_key.astype(np.int32), (keys >> np.uint64(24)).view(np.int64)),
+                        pa.array([marks[a:b] if x else None for x, (a, b) in zip(new.tolist(), cuts, strict=True)], pa.binary()),
                     ],
                     names=["id", "line", "words", "keys", "marks"],
                 )
 
-    # A word's mark is 16 bits of its hash, enough to tell the words of two lines apart.
-    lines = stored(source.mapInArrow(describe, "id long, line int, words long, keys array<long>, marks binary"), "lines")
-    classes = lines.groupBy("words").agg(
-        F.min(F.struct("id", "line")).alias("at"), F.first("keys").alias("keys"), F.first("marks").alias("marks"), F.count(F.lit(1)).alias("n")
-    )
-    classes = stored(classes, "line-classes")
+    # A word's mark is 16 bits of its hash, enough to tell the words of two lines apart. Keys have 40 bits:
+    # a few unrelated lines may share one, which the comparison sorts out. Keys and marks take most of the
+    # disk, so they are stored once, with a codec that packs such numbers.
+    lines = stored(source.mapInArrow(describe, "id long, line int, words long, keys array<long>, marks binary"), "lines", "zstd")
 
     def meet(batches):
         keys, ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -231,11 +244,11 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: s
                 # The last key may go on in the next batch.
                 keys, ids = np.concatenate([keys, batch.column(0).to_numpy()]), np.concatenate([ids, batch.column(1).to_numpy()])
                 done = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            buckets, members = _in_parts(keys[:done], ids[:done])
+            buckets, members = _in_parts(*_distinct_shared(keys[:done], ids[:done]))
             keys, ids = keys[done:], ids[done:]
             yield pa.RecordBatch.from_arrays([pa.array(buckets.view(np.int64)), pa.array(members)], names=["bucket", "words"])
 
-    keyed = classes.select(F.explode("keys").alias("key"), "words").repartition("key").sortWithinPartitions("key")
+    keyed = lines.select(F.explode("keys").alias("key"), "words").repartition("key").sortWithinPartitions("key")
     members = stored(keyed.mapInArrow(meet, "bucket long, words long").distinct(), "line-buckets")
 
     def compare(batches):
@@ -253,8 +266,10 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: s
             ids = table["words"].to_numpy()
             yield pa.RecordBatch.from_arrays([pa.array(ids[a] if done else [], pa.int64()), pa.array(ids[b] if done else [], pa.int64())], names=["a", "b"])
 
-    together = members.join(classes.select("words", "marks"), "words").select("bucket", "words", "marks").repartition("bucket").sortWithinPartitions("bucket")
+    marks = lines.where("marks is not null").groupBy("words").agg(F.first("marks").alias("marks"))
+    together = members.join(marks, "words").select("bucket", "words", "marks").repartition("bucket").sortWithinPartitions("bucket")
     groups = link_components(together.mapInArrow(compare, "a long, b long")).toDF("words", "component")
+    classes = stored(lines.groupBy("words").agg(F.min(F.struct("id", "line")).alias("at"), F.count(F.lit(1)).alias("n")), "line-classes")
     grouped = classes.join(groups, "words", "left").select("words", "at", "n", F.coalesce("component", "words").alias("group"))
     firsts = grouped.groupBy("group").agg(F.min("at").alias("first"), F.sum("n").alias("n")).where("n > 1")
     repeated = grouped.join(firsts.drop("n"), "group").select("words", "first")

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from huddle.session import run_folder, session_setting
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to a fresh shared folder and return it read back.
 
     This cuts the lineage and computes ``df`` once for all its uses, and the copy survives the
-    loss of any executor.
+    loss of any executor. ``compression`` names a Parquet codec other than the session's.
     """
     folder = run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

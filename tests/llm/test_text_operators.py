@@ -347,3 +347,16 @@ def test_quality_classifier_is_right_on_held_out_texts(spark, docs, nothing):
     assert quality_classifier.score_quality(nothing, model).count() == 0
     unlabelled = quality_classifier.fit_quality(made.select("doc_id", "text"), made.select("doc_id", "quality").limit(0))
     assert by_id(quality_classifier.score_quality(made, unlabelled))[0]["score"] == pytest.approx(0.5)
+
+
+def test_repeated_lines_need_less_disk_than_the_texts(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(5)
+    names = np.array(["".join(rng.choice(list("abcdefghijklmnop"), 6)) for _ in range(5000)])
+    rows = [(i, "\n".join(" ".join(rng.choice(names, 30)) for _ in range(5))) for i in range(3000)]
+    # A quarter of the texts has a line of an earlier one.
+    rows += [(3000 + i, rows[i][1].split("\n")[2] + "\n" + " ".join(rng.choice(names, 30))) for i in range(1000)]
+    number = itertools.count()
+    monkeypatch.setattr("huddle.llm.storage.run_folder", lambda _, name: f"{tmp_path}/{name}-{next(number)}")
+    found = by_id(line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [i for i, r in found.items() if r["n_removed"]] == list(range(3000, 4000))
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(len(text) for _, text in rows)
