@@ -30,6 +30,8 @@ from huddle.llm.text import Texts, hash_spans, mix, spans, text_blocks, window_h
 BLOCKS = 10
 #: Lines with a common block are compared in one task; more than this are dealt into several, two parts at a time.
 PART = 8192
+#: Lines are first compared by the words they have, in so many times 64 bits.
+SIGNATURE = 4
 
 _NORMAL = np.zeros(256, np.uint8)
 for _b in range(256):
@@ -37,12 +39,18 @@ for _b in range(256):
     _NORMAL[_b] = _b if _b >= 128 else ord("0") if _c.isdigit() else ord(_c.lower()) if _c.isalpha() else 0
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions ``start, start + 1, ...`` of each range, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def _single_letters(data: np.ndarray) -> np.ndarray:
     """Starts and ends of the characters of scripts that put no spaces between words: Chinese, Japanese, Thai, Lao, Burmese and Khmer."""
-    after = np.append(data[1:], 0)
-    alone = (data >= 0xE3) & (data <= 0xE9) | (data == 0xF0) & (after >= 0xA0) | (data == 0xE0) & (after >= 0xB8) & (after <= 0xBB)
-    alone |= (data == 0xE1) & ((after >= 0x80) & (after <= 0x82) | (after == 0x9E) | (after == 0x9F))
-    starts = np.flatnonzero(alone)
+    at = np.flatnonzero(data >= 0xE0)
+    lead, after = data[at], np.append(data[1:], 0)[at]
+    alone = (lead >= 0xE3) & (lead <= 0xE9) | (lead == 0xF0) & (after >= 0xA0) | (lead == 0xE0) & (after >= 0xB8) & (after <= 0xBB)
+    alone |= (lead == 0xE1) & ((after >= 0x80) & (after <= 0x82) | (after == 0x9E) | (after == 0x9F))
+    starts = at[alone]
     return np.concatenate([starts, starts + np.where(data[starts] == 0xF0, 4, 3)])
 
 
@@ -60,6 +68,8 @@ def _lines(texts: Texts) -> tuple[np.ndarray, ...]:
 
 def _exact_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each line as it is written, without the white space around it; every line has a visible character."""
+    ends = np.cumsum(sizes := ends - starts)
+    data, starts = data[_ranges(starts, sizes)], ends - sizes
     visible = np.flatnonzero(data > 32)
     return hash_spans(data, visible[np.searchsorted(visible, starts)], visible[np.searchsorted(visible, ends) - 1] + 1)
 
@@ -149,14 +159,29 @@ def _in_parts(keys: np.ndarray, ids: np.ndarray, part: int = PART) -> tuple[np.n
     return np.concatenate(buckets), np.concatenate(members)
 
 
+def _few_replaced(flat: np.ndarray, first: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Whether the lines ``a`` and ``b`` of each pair have as many words, of which ``most`` at most differ."""
+    few = np.zeros(len(a), bool)
+    sizes = np.diff(first)
+    equal = np.flatnonzero(sizes[a] == sizes[b])
+    # Some million words at a time.
+    for at in np.split(equal, np.flatnonzero(np.diff(np.cumsum(sizes[a[equal]]) >> 22)) + 1) if len(equal) else []:
+        n = sizes[a[at]]
+        differs = flat[_ranges(first[a[at]], n)] != flat[_ranges(first[b[at]], n)]
+        few[at] = np.add.reduceat(differs, np.cumsum(n) - n, dtype=np.int64) <= most[at]
+    return few
+
+
 def link_similar(buckets: np.ndarray, flat: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links between lines of the same bucket (in order) that join them as all pairs of similar ones would.
 
     Line ``i`` has the words ``flat[first[i]:first[i + 1]]``. Lines already joined aren't compared.
     """
     sizes = np.diff(first)
-    # A bit for each word: bits that only one line has stand for words that only it has.
-    bits = np.bitwise_or.reduceat(np.uint64(1) << (flat % 64).astype(np.uint64), first[:-1])
+    # A bit for each word: bits that only one line has stand for words that only it has. With few bits,
+    # long lines would have nearly all of them.
+    bits = np.zeros((len(sizes), SIGNATURE), np.uint64)
+    np.bitwise_or.at(bits, (np.repeat(np.arange(len(sizes)), sizes), flat // 64 % SIGNATURE), np.uint64(1) << (flat % 64).astype(np.uint64))
     end, at, label = np.searchsorted(buckets, buckets, "right"), np.arange(len(buckets)), np.arange(len(buckets))
     links = []
     for step in range(1, len(buckets)):
@@ -165,15 +190,15 @@ def link_similar(buckets: np.ndarray, flat: np.ndarray, first: np.ndarray, perce
             break
         to = at + step
         allowed = (100 - percent) * np.maximum(sizes[at], sizes[to]) // 100
-        near = (label[at] != label[to]) & (np.abs(sizes[at] - sizes[to]) <= allowed)
-        near &= (np.bitwise_count(bits[at] & ~bits[to]) <= allowed) & (np.bitwise_count(bits[to] & ~bits[at]) <= allowed)
-        found = []
+        near = np.flatnonzero((label[at] != label[to]) & (np.abs(sizes[at] - sizes[to]) <= allowed))
+        x, y = bits[at[near]], bits[to[near]]
+        only = np.maximum(np.bitwise_count(x & ~y).sum(1), np.bitwise_count(y & ~x).sum(1))
+        near = near[only <= allowed[near]]
+        replaced = _few_replaced(flat, first, at[near], to[near], allowed[near])
+        found = list(zip(at[near[replaced]].tolist(), to[near[replaced]].tolist(), strict=True))
+        near = near[~replaced]
         for a, b, most in zip(at[near].tolist(), to[near].tolist(), allowed[near].tolist(), strict=True):
-            x, y = flat[first[a] : first[a + 1]], flat[first[b] : first[b + 1]]
-            if len(x) == len(y) and np.count_nonzero(x != y) <= most:
-                found.append((a, b))
-                continue
-            x, y = x.tolist(), y.tolist()
+            x, y = flat[first[a] : first[a + 1]].tolist(), flat[first[b] : first[b + 1]].tolist()
             if len(set(x).difference(y)) <= most and edit_distance(x, y) <= most:
                 found.append((a, b))
         if found:
@@ -205,7 +230,7 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: s
                 worded = np.flatnonzero(np.diff(first))
                 sizes = np.diff(first)[worded]
                 # The words of the lines that have any, one after the other.
-                own = np.repeat(first[worded] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                own = _ranges(first[worded], sizes)
                 kept, begin = hashes[own], np.concatenate([[0], np.cumsum(sizes)])
                 place = np.arange(len(kept)) - np.repeat(begin[:-1], sizes)
                 few = sizes < shortest

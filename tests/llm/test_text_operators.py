@@ -267,6 +267,19 @@ def test_similar_lines_are_found_as_by_comparing_all_pairs(spark):
         assert {i for i, r in found.items() if r["n_removed"]} == {i for i, f in enumerate(first) if f != i}
 
 
+def test_unrelated_long_lines_are_told_apart_before_their_words_are_compared(monkeypatch):
+    rng = np.random.default_rng(4)
+    # Made-up lines of 60 words out of 2,000; each of the last ten has 12 words of an earlier one replaced.
+    lines = rng.permuted(np.tile(np.arange(2000, dtype="<u2"), (200, 1)), axis=1)[:, :60]
+    lines = np.concatenate([lines, lines[:10]])
+    lines[200:, ::5] = 5000 + np.arange(12)
+    compared, few_replaced = [], line_dedup._few_replaced
+    monkeypatch.setattr(line_dedup, "_few_replaced", lambda flat, first, a, b, most: compared.extend(a) or few_replaced(flat, first, a, b, most))
+    a, b = line_dedup.link_similar(np.zeros(210, np.int64), lines.reshape(-1), np.arange(211) * 60, 80)
+    assert sorted(zip(a.tolist(), b.tolist(), strict=True)) == [(i, 200 + i) for i in range(10)]
+    assert len(compared) < 50
+
+
 def test_blocks_find_similar_long_lines(spark):
     rng = random.Random(9)
     vocabulary = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(2000)]
