@@ -16,15 +16,17 @@ they have the same words but for one.
 
 from __future__ import annotations
 
+import functools
 import itertools
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from huddle.llm.components import link_components
-from huddle.llm.storage import freeing_shuffles, stored
+from huddle.llm.storage import freeing_shuffles, stored, stored_meanwhile
 from huddle.llm.text import Texts, hash_spans, mix, spans, text_blocks, window_hashes
 
 BLOCKS = 10
@@ -32,6 +34,8 @@ BLOCKS = 10
 PART = 8192
 #: Lines are first compared by the words they have, in so many times 64 bits.
 SIGNATURE = 4
+#: The keys of lines are shuffled in so many parts, one after the other.
+KEY_PARTS = 2
 
 _NORMAL = np.zeros(256, np.uint8)
 for _b in range(256):
@@ -222,9 +226,8 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: s
     two_edits = -(-200 // (100 - percent)) if percent < 100 else 1 << 30
     halves = 2 if percent >= 75 else 1
 
-    def describe(batches):
+    def described(batches):
         for batch in batches:
-            ids = batch.column(0)
             for texts in text_blocks(batch.column(1)):
                 owner, number, starts, ends, first, hashes, lengths = _lines(texts)
                 worded = np.flatnonzero(np.diff(first))
@@ -233,33 +236,31 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: s
                 own = _ranges(first[worded], sizes)
                 kept, begin = hashes[own], np.concatenate([[0], np.cumsum(sizes)])
                 place = np.arange(len(kept)) - np.repeat(begin[:-1], sizes)
-                few = sizes < shortest
                 total = np.concatenate([[0], np.cumsum(mix(kept + mix(place.astype(np.uint64))))]).astype(np.uint64)
                 same = total[begin[1:]] - total[begin[:-1]]
-                # Short lines may differ in a digit or sign only and still say different things.
-                same[few] = _exact_hashes(texts.data, starts[worded[few]], ends[worded[few]])
                 # Of equal lines, one is enough to find similar ones.
-                new = np.zeros(len(same), bool)
-                new[np.unique(same, return_index=True)[1]] = True
-                new &= ~few
-                by_words = _word_keys(kept, begin, new & (sizes < two_edits))
-                # A line of fewer words can be similar to one that may differ in two.
-                by_blocks = _block_keys(kept, lengths[own], begin, new & (sizes > 1) & (100 * sizes >= percent * two_edits), halves)
-                keys, first_key = _joined(*by_words, *by_blocks)
-                marks, cuts = (kept >> np.uint64(48)).astype("<u2").tobytes(), itertools.pairwise((2 * begin).tolist())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        ids.take(pa.array(owner[worded] + texts.first_row)), pa.array(number[worded].astype(np.int32)),
-                        pa.array(same.view(np.int64)), pa.ListArray.from_arrays(first_key.astype(np.int32), (keys >> np.uint64(24)).view(np.int64)),
-                        pa.array([marks[a:b] if x else None for x, (a, b) in zip(new.tolist(), cuts, strict=True)], pa.binary()),
-                    ],
-                    names=["id", "line", "words", "keys", "marks"],
-                )
-
-    # A word's mark is 16 bits of its hash, enough to tell the words of two lines apart. Keys have 40 bits:
-    # a few unrelated lines may share one, which the comparison sorts out. Keys and marks take most of the
-    # disk, so they are stored once, with a codec that packs such numbers.
-    lines = stored(source.mapInArrow(describe, "id long, line int, words long, keys array<long>, marks binary"), "lines", "zstd")
+                new, enough = np.zeros(len(same), bool), np.flatnonzero(sizes >= shortest)
+                new[enough[np.unique(same[enough], return_index=True)[1]]] = True
+                at = batch.column(0).take(pa.array(owner[worded] + texts.first_row)), number[worded]
+                yield at, (texts.data, starts[worded], ends[worded]), same, new, kept, lengths[own], begin
+
+    def key(batches):
+        for (ids, number), (data, starts, ends), same, new, kept, lengths, begin in described(batches):
+            sizes = np.diff(begin)
+            few = sizes < shortest
+            # Short lines may differ in a digit or sign only and still say different things.
+            same[few] = _exact_hashes(data, starts[few], ends[few])
+            by_words = _word_keys(kept, begin, new & (sizes < two_edits))
+            # A line of fewer words can be similar to one that may differ in two.
+            by_blocks = _block_keys(kept, lengths, begin, new & (sizes > 1) & (100 * sizes >= percent * two_edits), halves)
+            keys, first_key = _joined(*by_words, *by_blocks)
+            keys = pa.ListArray.from_arrays(first_key.astype(np.int32), (keys >> np.uint64(24)).view(np.int64))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(number.astype(np.int32)), pa.array(same.view(np.int64)), keys], names=["id", "line", "words", "keys"])
+
+    def mark(batches):
+        for _, _, same, new, kept, _, begin in described(batches):
+            marks, cuts = (kept >> np.uint64(48)).astype("<u2").tobytes(), zip((2 * begin[:-1][new]).tolist(), (2 * begin[1:][new]).tolist(), strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(same[new].view(np.int64)), pa.array([marks[a:b] for a, b in cuts], pa.binary())], names=["words", "marks"])
 
     def meet(batches):
         keys, ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -273,8 +274,16 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: s
             keys, ids = keys[done:], ids[done:]
             yield pa.RecordBatch.from_arrays([pa.array(buckets.view(np.int64)), pa.array(members)], names=["bucket", "words"])
 
-    keyed = lines.select(F.explode("keys").alias("key"), "words").repartition("key").sortWithinPartitions("key")
-    members = stored(keyed.mapInArrow(meet, "bucket long, words long").distinct(), "line-buckets")
+    # Keys take most of the disk. They are grouped a part at a time and deleted before the lines are compared.
+    # They have 40 bits: a few unrelated lines may share one, which the comparison sorts out.
+    with stored_meanwhile(source.mapInArrow(key, "id long, line int, words long, keys array<long>"), "line-keys", "zstd") as keyed:
+        met = []
+        for part in range(KEY_PARTS):
+            keys = keyed.select(F.explode("keys").alias("key"), "words").where(F.col("key") % KEY_PARTS == part)
+            keys = keys.repartition("key").sortWithinPartitions("key")
+            met.append(stored(keys.mapInArrow(meet, "bucket long, words long").distinct(), "line-buckets"))
+        lines = stored(keyed.select("id", "line", "words"), "lines", "zstd")
+    members = functools.reduce(DataFrame.union, met).distinct()
 
     def compare(batches):
         held = None
@@ -291,7 +300,9 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: s
             ids = table["words"].to_numpy()
             yield pa.RecordBatch.from_arrays([pa.array(ids[a] if done else [], pa.int64()), pa.array(ids[b] if done else [], pa.int64())], names=["a", "b"])
 
-    marks = lines.where("marks is not null").groupBy("words").agg(F.first("marks").alias("marks"))
+    # A word's mark is 16 bits of its hash, enough to tell the words of two lines apart. To read the texts again
+    # for them takes less disk than to keep them from the first time.
+    marks = source.mapInArrow(mark, "words long, marks binary").groupBy("words").agg(F.first("marks").alias("marks"))
     together = members.join(marks, "words").select("bucket", "words", "marks").repartition("bucket").sortWithinPartitions("bucket")
     groups = link_components(together.mapInArrow(compare, "a long, b long")).toDF("words", "component")
     classes = stored(lines.groupBy("words").agg(F.min(F.struct("id", "line")).alias("at"), F.count(F.lit(1)).alias("n")), "line-classes")
@@ -302,6 +313,33 @@ def find_repeated_lines(docs: DataFrame, min_words: int, percent: int, id_col: s
     return extra.groupBy("id").agg(F.collect_set("line").alias("lines"))
 
 
+@F.arrow_udf(BinaryType())
+def _packed(texts: pa.Array) -> pa.Array:
+    """Each text compressed, or as it is where that saves nothing, or so much that a batch could become too large when unpacked."""
+    codec = pa.Codec("zstd")
+
+    def pack(text: pa.Buffer | None) -> bytes | None:
+        if text is None:
+            return None
+        packed = codec.compress(text, asbytes=True)
+        return packed if text.size // 4 < len(packed) < text.size else text.to_pybytes()
+
+    return pa.array([pack(text.as_buffer()) for text in texts], pa.binary())
+
+
+@F.arrow_udf(BinaryType())
+def _unpacked(texts: pa.Array, sizes: pa.Array) -> pa.Array:
+    """The texts of ``sizes`` bytes that ``_packed`` was given."""
+    codec = pa.Codec("zstd")
+
+    def unpack(text: pa.Buffer | None, size: int | None) -> bytes | None:
+        if text is None:
+            return None
+        return text.to_pybytes() if text.size == size else codec.decompress(text, size, asbytes=True)
+
+    return pa.array([unpack(text.as_buffer(), size) for text, size in zip(texts, sizes.to_pylist(), strict=True)], pa.binary())
+
+
 def remove_repeated_lines(
     docs: DataFrame, min_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -318,8 +356,12 @@ def remove_repeated_lines(
     """
     with freeing_shuffles(docs.sparkSession):
         drop = stored(find_repeated_lines(docs, min_words, percent, id_col, text_col), "repeated-lines").toDF("_repeated_id", "_repeated_lines")
-    joined = docs.drop("n_lines", "n_removed").join(drop, F.col(id_col) == F.col("_repeated_id"), "left").drop("_repeated_id")
-    lines = F.split(text := F.col(text_col).cast("string"), "\n", -1)
+    # The texts may have to be shuffled to their lists of lines. Packed one by one they take less disk than the shuffle's own codec leaves.
+    text = F.col(text_col).cast("string")
+    packed = docs.drop("n_lines", "n_removed").withColumns({"_size": F.octet_length(text), text_col: _packed(text.cast("binary"))})
+    joined = packed.join(drop, F.col(id_col) == F.col("_repeated_id"), "left").drop("_repeated_id")
+    joined = joined.withColumn(text_col, _unpacked(text_col, "_size").cast("string")).drop("_size")
+    lines = F.split(text := F.col(text_col), "\n", -1)
     left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_repeated_lines", i)), "\n")
     counts = {
         "n_lines": F.when(text.isNull(), 0).otherwise(F.size(lines)).cast("long"),

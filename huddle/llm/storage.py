@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,18 @@ def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def stored_meanwhile(df: DataFrame, name: str, compression: str | None = None) -> Iterator[DataFrame]:
+    """Like ``stored``, but the copy can only be read in this block; its fresh folder is deleted at the end."""
+    spark, folder = df.sparkSession, run_folder(df.sparkSession, name)
+    try:
+        df.write.parquet(folder, compression=compression)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Let each query that ends in this block delete its shuffle files, as what it stored makes them useless."""
     return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")

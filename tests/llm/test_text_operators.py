@@ -373,3 +373,17 @@ def test_repeated_lines_need_less_disk_than_the_texts(spark, tmp_path, monkeypat
     found = by_id(line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
     assert [i for i, r in found.items() if r["n_removed"]] == list(range(3000, 4000))
     assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(len(text) for _, text in rows)
+
+
+def test_keys_of_lines_are_deleted_before_the_texts_move(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(6)
+    names = np.array(["".join(rng.choice(list("abcdefghijklmnop"), 6)) for _ in range(5000)])
+    texts = ["\n".join(" ".join(rng.choice(names, 30)) for _ in range(5)) for _ in range(1000)]
+    # The last texts are null, empty, of one letter, and such that they pack well.
+    texts += [texts[0].split("\n")[2] + "\nnew", None, "", "x", "lorem ipsum " * 50_000]
+    number = itertools.count()
+    monkeypatch.setattr("huddle.llm.storage.run_folder", lambda _, name: f"{tmp_path}/{name}-{next(number)}")
+    found = by_id(line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i]["text"] for i in range(len(texts))] == [*texts[:1000], "new", *texts[1001:]]
+    left = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+    assert left < sum(len(text) for text in texts[:1000]) / 5
